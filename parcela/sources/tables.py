@@ -1,0 +1,104 @@
+"""Committed table writes.
+
+A job that publishes several tables must never leave a half-written one
+visible, and must be able to tell after a stop which tables are complete.  A
+``TableStore`` writes each table version into a fresh folder and only then
+appends a one-line commit record to the store's commit log; readers follow the
+latest record.  A write that dies midway leaves an orphan folder that no record
+points to, so it is never read.  The store never deletes anything.
+
+The store lives in a shared folder (for example under the cluster's
+``spark.checkpoint.dir``), so every executor and a restarted driver see it.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("fingerprint", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("committed_at", T.StringType()),
+    ]
+)
+
+
+def shared_folder(spark: SparkSession, *parts: str) -> str:
+    """A new folder under the session's ``spark.checkpoint.dir``.
+
+    The setting names storage every node can reach; it is read, never set here."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit folder instead")
+    return os.path.join(base, "parcela", *parts, uuid.uuid4().hex)
+
+
+class TableStore:
+    """Versioned tables with an append-only commit log, rooted at ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    @property
+    def _log(self) -> str:
+        return os.path.join(self.root, "commits")
+
+    def commits(self) -> DataFrame:
+        """All commit records (possibly empty)."""
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+            raise
+
+    def latest(self, table: str) -> dict | None:
+        """The newest commit record of ``table``, or None."""
+        rows = (
+            self.commits()
+            .where(F.col("table") == table)
+            .orderBy(F.col("committed_at").desc(), F.col("version").desc())
+            .limit(1)
+            .collect()
+        )
+        return rows[0].asDict() if rows else None
+
+    def is_complete(self, table: str, fingerprint: str) -> bool:
+        rec = self.latest(table)
+        return rec is not None and rec["fingerprint"] == fingerprint
+
+    def version_path(self, table: str, version: str) -> str:
+        return os.path.join(self.root, table, version)
+
+    def write(self, df: DataFrame, table: str, fingerprint: str = "", partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``df`` as a new version of ``table``, commit it, return it re-read."""
+        version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        path = self.version_path(table, version)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        written = self.spark.read.parquet(path)
+        rows = written.count()
+        record = self.spark.createDataFrame(
+            [(table, version, fingerprint, rows, datetime.now(timezone.utc).isoformat())], _COMMIT_SCHEMA
+        )
+        record.coalesce(1).write.mode("append").json(self._log)
+        return written
+
+    def read(self, table: str) -> DataFrame:
+        """The committed version of ``table``; fails if it was never committed."""
+        rec = self.latest(table)
+        if rec is None:
+            raise FileNotFoundError(f"table {table!r} has no committed version in {self.root}")
+        return self.spark.read.parquet(self.version_path(table, rec["version"]))
