@@ -14,6 +14,7 @@ from parcela.functions.text import (
 from parcela.functions.time import created_year, is_iso_datetime, utc_date
 from parcela.functions.geo import great_circle_km, in_box
 from parcela.functions.money import price_per_m2
+from parcela.functions.num import percent_2dp
 
 __all__ = [
     "WHITESPACE",
@@ -26,6 +27,7 @@ __all__ = [
     "is_missing",
     "listing_district_key",
     "number",
+    "percent_2dp",
     "price_per_m2",
     "read_float",
     "register_district_key",

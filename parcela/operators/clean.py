@@ -2,14 +2,16 @@
 
 All ranges are inclusive, and a predicate that evaluates to NULL drops the row.
 Numbers are always compared after ``number()`` parsing, so the filters work on
-raw text columns and on already parsed ones alike.
+raw text columns and on already parsed ones alike.  Each rule is available as
+a predicate (a never-NULL boolean Column) and as a filter, so stage filters,
+stage counts and reject reports share one definition.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcela.functions import all_digits, in_box, is_missing, number, price_per_m2, read_float
@@ -26,51 +28,86 @@ CORE_COLUMNS = (
 )
 
 
+def _true(c: Column) -> Column:
+    return F.coalesce(c, F.lit(False))
+
+
+def residential_pred(column: str = "data_type", rules: Rules = DEFAULT_RULES) -> Column:
+    return _true(F.col(column).isin(*rules.residential_types))
+
+
+def locatable_pred(rules: Rules = DEFAULT_RULES) -> Column:
+    """Both coordinates present, or a district present.  Presence only: no
+    parsing, so one space or 'abc' counts as present."""
+    has_coords = ~is_missing("data_gpsCoord_lat", rules) & ~is_missing("data_gpsCoord_lon", rules)
+    return has_coords | ~is_missing("data_district", rules)
+
+
+def area_pred(column: str = "data_livingArea", rules: Rules = DEFAULT_RULES) -> Column:
+    """Parsed, rounded area within [area_low, area_high]."""
+    return _true(number(column).between(rules.area_low, rules.area_high))
+
+
+def priced_pred(column: str = "data_priceTotal", positive: bool = True) -> Column:
+    price = number(column)
+    return _true(price > 0 if positive else price.isNotNull())
+
+
+def not_numeric_district_pred(column: str = "data_district") -> Column:
+    col = F.col(column)
+    return _true(col.isNull() | ~all_digits(col))
+
+
+def geoarea_pred(rules: Rules = DEFAULT_RULES) -> Column:
+    """A unique listing that is locatable and has a plausible area."""
+    return locatable_pred(rules) & area_pred(rules=rules)
+
+
+def logical_pred(rules: Rules = DEFAULT_RULES) -> Column:
+    """A reduced listing with a positive price, plausible area and no all-digit district."""
+    return priced_pred() & area_pred(rules=rules) & not_numeric_district_pred()
+
+
+def band_pred(offer: str = "data_offerType", ratio: str | Column = "price_per_m2",
+              rules: Rules = DEFAULT_RULES) -> Column:
+    """The ratio lies inside its offer type's band; other offer types fail."""
+    r = F.col(ratio) if isinstance(ratio, str) else ratio
+    conds = [(F.col(offer) == o) & r.between(lo, hi) for o, lo, hi in rules.price_bands]
+    return _true(reduce(lambda a, b: a | b, conds))
+
+
 def keep_property_types(df: DataFrame, column: str = "data_type", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Residential listings only; exact, case-sensitive match."""
-    return df.where(F.col(column).isin(*rules.residential_types))
+    return df.where(residential_pred(column, rules))
 
 
 def keep_offer_types(df: DataFrame, column: str = "data_offerType", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Known offer types only (sale, rent)."""
-    return df.where(F.col(column).isin(*rules.offer_types))
+    return df.where(_true(F.col(column).isin(*rules.offer_types)))
 
 
 def keep_locatable(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Both coordinates present, or a district present.  Presence only: no
-    parsing, so one space or 'abc' counts as present."""
-    has_coords = ~is_missing("data_gpsCoord_lat", rules) & ~is_missing("data_gpsCoord_lon", rules)
-    has_district = ~is_missing("data_district", rules)
-    return df.where(has_coords | has_district)
+    return df.where(locatable_pred(rules))
 
 
 def keep_area_range(df: DataFrame, column: str = "data_livingArea", rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Parsed, rounded area within [area_low, area_high]."""
-    return df.where(number(column).between(rules.area_low, rules.area_high))
+    return df.where(area_pred(column, rules))
 
 
 def keep_priced(df: DataFrame, column: str = "data_priceTotal", positive: bool = True) -> DataFrame:
     """Price must parse; with ``positive`` it must also be above zero after rounding."""
-    price = number(column)
-    return df.where(price > 0 if positive else price.isNotNull())
+    return df.where(priced_pred(column, positive))
 
 
 def drop_numeric_districts(df: DataFrame, column: str = "data_district") -> DataFrame:
     """Drop districts made only of ASCII digits (postal codes); NULL is kept."""
-    col = F.col(column)
-    return df.where(col.isNull() | ~all_digits(col))
+    return df.where(not_numeric_district_pred(column))
 
 
 def keep_in_box(df: DataFrame, lat: str = "data_gpsCoord_lat", lon: str = "data_gpsCoord_lon",
                 rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Both coordinates read as numbers inside the country box."""
-    return df.where(in_box(read_float(lat), read_float(lon), rules))
-
-
-def band_condition(offer: str = "data_offerType", ratio: str = "price_per_m2", rules: Rules = DEFAULT_RULES):
-    """True when the ratio lies inside its offer type's band; NULL/False otherwise."""
-    conds = [(F.col(offer) == o) & F.col(ratio).between(lo, hi) for o, lo, hi in rules.price_bands]
-    return reduce(lambda a, b: a | b, conds)
+    return df.where(_true(in_box(read_float(lat), read_float(lon), rules)))
 
 
 def with_price_per_m2(df: DataFrame, price: str = "data_priceTotal", area: str = "data_livingArea",
@@ -81,7 +118,7 @@ def with_price_per_m2(df: DataFrame, price: str = "data_priceTotal", area: str =
 def keep_price_bands(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows whose price per m2 lies in the band of their offer type; any other
     or NULL offer type is dropped."""
-    return df.where(F.coalesce(band_condition(rules=rules), F.lit(False)))
+    return df.where(band_pred(rules=rules))
 
 
 def select_core(df: DataFrame) -> DataFrame:
