@@ -105,3 +105,8 @@ def order_report(df: DataFrame) -> DataFrame:
     if "region_label" in df.columns:
         keys.append(F.col("region").asc_nulls_first())
     return df.orderBy(*keys)
+
+
+def eligible_priced(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Report-eligible typed rows with their price per m2, without the region join."""
+    return report_eligible(typed, rules).withColumn("price_per_m2", price_per_m2("price", "area"))

@@ -17,7 +17,7 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("fingerprint", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.StringType()),
+        T.StructField("part", T.StringType()),
     ]
 )
 
@@ -42,6 +43,14 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "parcela", *parts, uuid.uuid4().hex)
 
 
+def _now() -> str:
+    return datetime.now(timezone.utc).isoformat()
+
+
+def _version() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 class TableStore:
     """Versioned tables with an append-only commit log, rooted at ``root``."""
 
@@ -66,7 +75,7 @@ class TableStore:
         """The newest commit record of ``table``, or None."""
         rows = (
             self.commits()
-            .where(F.col("table") == table)
+            .where((F.col("table") == table) & F.col("part").isNull())
             .orderBy(F.col("committed_at").desc(), F.col("version").desc())
             .limit(1)
             .collect()
@@ -82,7 +91,7 @@ class TableStore:
 
     def write(self, df: DataFrame, table: str, fingerprint: str = "", partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as a new version of ``table``, commit it, return it re-read."""
-        version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        version = _version()
         path = self.version_path(table, version)
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -90,12 +99,62 @@ class TableStore:
         writer.parquet(path)
         written = self.spark.read.parquet(path)
         rows = written.count()
-        record = self.spark.createDataFrame(
-            [(table, version, fingerprint, rows, datetime.now(timezone.utc).isoformat())], _COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").json(self._log)
+        self._commit([(table, version, fingerprint, rows, _now(), None)])
         return written
 
+    def _commit(self, records: list[tuple]) -> None:
+        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+
+    def record(self, table: str, part: str | None, fingerprint: str = "") -> None:
+        """Append a bookkeeping record (no data) for ``part`` of ``table``."""
+        self._commit([(table, "", fingerprint, 0, _now(), part)])
+
+    def parts(self, table: str) -> list[str | None]:
+        """Parts that have at least one record for ``table``."""
+        return [r.part for r in self.commits().where(F.col("table") == table).select("part").distinct().collect()]
+
+    def write_parts(self, df: DataFrame, table: str, part_col: str, partition_by: tuple[str, ...] = (),
+                    fingerprint: str = "") -> list[str | None]:
+        """Write ``df`` as one new version and commit it for every distinct value
+        of ``part_col`` it holds.  Readers then take each part from its newest
+        version, so writing a part again replaces it whole; nothing is deleted.
+        Returns the parts written."""
+        version = _version()
+        path = self.version_path(table, version)
+        df.write.mode("errorifexists").partitionBy(*partition_by, part_col).parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        counts = written.groupBy(part_col).count().collect()
+        self._commit([(table, version, fingerprint, r["count"], _now(), r[part_col]) for r in counts])
+        return [r[part_col] for r in counts]
+
+    def read_parts(self, table: str, schema: T.StructType, part_col: str) -> DataFrame:
+        """Every committed part of ``table``, each from its newest version."""
+        latest = (
+            self.commits()
+            .where(F.col("table") == table)
+            .withColumn("__rank", F.row_number().over(
+                Window.partitionBy("part").orderBy(F.col("committed_at").desc(), F.col("version").desc())))
+            .where(F.col("__rank") == 1)
+            .select("version", "part")
+            .collect()
+        )
+        by_version: dict[str, list] = {}
+        for r in latest:
+            by_version.setdefault(r.version, []).append(r.part)
+        frames = []
+        for version, parts in sorted(by_version.items()):
+            df = self.spark.read.schema(schema).parquet(self.version_path(table, version))
+            keep = F.col(part_col).isin([p for p in parts if p is not None])
+            if any(p is None for p in parts):
+                keep = keep | F.col(part_col).isNull()
+            frames.append(df.where(keep))
+        if not frames:
+            return self.spark.createDataFrame([], schema)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def read(self, table: str) -> DataFrame:
         """The committed version of ``table``; fails if it was never committed."""
         rec = self.latest(table)
