@@ -41,6 +41,9 @@ def group_price_stats(df: DataFrame, keys: list[str], value: str,
                       count: str | None = None, accuracy: int = _ACCURACY) -> DataFrame:
     """Per group of ``keys``: optional row count, exact mean and exact median of
     ``value`` (both double).  ``count`` counts rows, NULL values included."""
+    # The narrow (keys, value) rows are read by three passes; checkpointing them
+    # once keeps the upstream plan (dedupe, joins) from running three times.
+    df = df.select(*keys, value).checkpoint(eager=True)
     v = F.col(value)
     margin = 2.0 / accuracy
     aggs: list[Column] = [F.count(v).alias("__n")]

@@ -88,7 +88,7 @@ def _fold_runs(spark: SparkSession, listings: DataFrame, runs: DataFrame, wareho
     for run_id in run_order(listings, runs):
         if run_id in done:
             continue
-        state = store.read(table) if store.latest(table) else spark.createDataFrame([], empty_schema)
+        state = store.read(table) if store.latest(table, reload_on_miss=False) else spark.createDataFrame([], empty_schema)
         store.write(fold(state, _batch(listings, run_id)), table, fingerprint=json.dumps(run_id))
         store.record(f"{table}_merged_runs", run_id)
         merged += 1

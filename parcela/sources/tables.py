@@ -17,7 +17,7 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,33 +57,50 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._records: list[tuple] | None = None
 
     @property
     def _log(self) -> str:
         return os.path.join(self.root, "commits")
 
+    def _load(self) -> list[tuple]:
+        """Commit records, read from the log once per store and then kept in
+        step with this store's own commits (one writer per store)."""
+        if self._records is None:
+            try:
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log).collect()
+                self._records = [tuple(r) for r in rows]
+            except Exception as exc:
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    self._records = []
+                else:
+                    raise
+        return self._records
+
     def commits(self) -> DataFrame:
         """All commit records (possibly empty)."""
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-            raise
-
-    def latest(self, table: str) -> dict | None:
-        """The newest commit record of ``table``, or None."""
-        rows = (
-            self.commits()
-            .where((F.col("table") == table) & F.col("part").isNull())
-            .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0].asDict() if rows else None
+        return self.spark.createDataFrame(self._load(), _COMMIT_SCHEMA)
+
+    def refresh(self) -> None:
+        """Forget the cached commit records; the next lookup reads the log."""
+        self._records = None
+
+    def latest(self, table: str, reload_on_miss: bool = True) -> dict | None:
+        """The newest commit record of ``table``, or None.  A miss re-reads the
+        log once, in case another store committed the table meanwhile."""
+        names = [f.name for f in _COMMIT_SCHEMA.fields]
+        for attempt in range(2):
+            recs = [dict(zip(names, r)) for r in self._load() if r[0] == table and r[5] is None]
+            if recs:
+                return max(recs, key=lambda r: (r["committed_at"], r["version"]))
+            if attempt == 0 and reload_on_miss:
+                self.refresh()
+            else:
+                break
+        return None
 
     def is_complete(self, table: str, fingerprint: str) -> bool:
-        rec = self.latest(table)
+        rec = self.latest(table, reload_on_miss=False)
         return rec is not None and rec["fingerprint"] == fingerprint
 
     def version_path(self, table: str, version: str) -> str:
@@ -97,13 +114,12 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        written = self.spark.read.parquet(path)
-        rows = written.count()
-        self._commit([(table, version, fingerprint, rows, _now(), None)])
-        return written
+        self._commit([(table, version, fingerprint, None, _now(), None)])
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _commit(self, records: list[tuple]) -> None:
         self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+        self._load().extend(records)
 
     def record(self, table: str, part: str | None, fingerprint: str = "") -> None:
         """Append a bookkeeping record (no data) for ``part`` of ``table``."""
@@ -111,7 +127,7 @@ class TableStore:
 
     def parts(self, table: str) -> list[str | None]:
         """Parts that have at least one record for ``table``."""
-        return [r.part for r in self.commits().where(F.col("table") == table).select("part").distinct().collect()]
+        return sorted({r[5] for r in self._load() if r[0] == table}, key=lambda p: (p is None, p or ""))
 
     def write_parts(self, df: DataFrame, table: str, part_col: str, partition_by: tuple[str, ...] = (),
                     fingerprint: str = "") -> list[str | None]:
@@ -129,18 +145,15 @@ class TableStore:
 
     def read_parts(self, table: str, schema: T.StructType, part_col: str) -> DataFrame:
         """Every committed part of ``table``, each from its newest version."""
-        latest = (
-            self.commits()
-            .where(F.col("table") == table)
-            .withColumn("__rank", F.row_number().over(
-                Window.partitionBy("part").orderBy(F.col("committed_at").desc(), F.col("version").desc())))
-            .where(F.col("__rank") == 1)
-            .select("version", "part")
-            .collect()
-        )
+        newest: dict = {}
+        for r in self._load():
+            if r[0] != table:
+                continue
+            if r[5] not in newest or (r[4], r[1]) > (newest[r[5]][4], newest[r[5]][1]):
+                newest[r[5]] = r
         by_version: dict[str, list] = {}
-        for r in latest:
-            by_version.setdefault(r.version, []).append(r.part)
+        for part, r in newest.items():
+            by_version.setdefault(r[1], []).append(part)
         frames = []
         for version, parts in sorted(by_version.items()):
             df = self.spark.read.schema(schema).parquet(self.version_path(table, version))
