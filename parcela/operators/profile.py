@@ -163,3 +163,38 @@ def duplicate_keys(df: DataFrame, key: str = "id") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count_duplicate"))
         .where(F.col("count_duplicate") > 1)
     )
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The domain of a column, NULL included as one value."""
+    return df.select(column).distinct()
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """The size of a stage as a one-row table."""
+    return df.agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+def key_audit(df: DataFrame, key: str = "id") -> DataFrame:
+    """Rows against distinct non-NULL keys; equal counts mean one row per key."""
+    return df.agg(F.count(F.lit(1)).alias("total_rows"), F.count_distinct(key).alias("unique_ids"))
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows under ``order_by`` (a top-n, so a look at the data
+    is repeatable); without an order, any ``n`` rows."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def sample_percent(df: DataFrame, percent: float, seed: int | None = None) -> DataFrame:
+    """Each row kept independently with probability ``percent`` / 100."""
+    return df.sample(withReplacement=False, fraction=percent / 100, seed=seed)
+
+
+def suspicious_district_values(df: DataFrame, column: str = "data_district", limit: int = 20,
+                               prefix: bool = False, tokens: tuple[str, ...] = ("", ".", " ")) -> DataFrame:
+    """Up to ``limit`` distinct district texts that are blank placeholders or
+    a single digit as a whole; with ``prefix`` any text starting with a digit."""
+    d = F.col(column)
+    digit = d.rlike("\\A[0-9]") if prefix else d.rlike("\\A[0-9]\\z")
+    return df.where(d.isin(*tokens) | digit).select(column).distinct().limit(limit)

@@ -77,12 +77,12 @@ def price_extremes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
 
 def suspicious_districts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES,
-                         limit: int = 20) -> DataFrame:
+                         limit: int = 20, prefix: bool = False) -> DataFrame:
     """Up to ``limit`` distinct logical-listing districts that are blank
-    placeholders or a single digit, for manual review."""
-    d = F.col("data_district")
-    cond = d.isin(*rules.placeholder_districts) | d.rlike("\\A[0-9]\\z")
-    return _stage(spark, data_dir, "logical", rules).where(cond).select("data_district").distinct().limit(limit)
+    placeholders or a single digit (any leading digit with ``prefix``), for
+    manual review."""
+    return profile.suspicious_district_values(_stage(spark, data_dir, "logical", rules), limit=limit,
+                                              prefix=prefix, tokens=rules.placeholder_districts)
 
 
 def offer_type_counts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -117,7 +117,7 @@ def rent_price_ranking(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
 def sample_logical_listings(spark: SparkSession, data_dir: str, percent: float = 0.001, seed: int = 42,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each logical listing kept independently with probability percent/100."""
-    return _stage(spark, data_dir, "logical", rules).sample(withReplacement=False, fraction=percent / 100, seed=seed)
+    return profile.sample_percent(_stage(spark, data_dir, "logical", rules), percent, seed)
 
 
 def price_band_rejects(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
