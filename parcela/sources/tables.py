@@ -143,11 +143,12 @@ class TableStore:
         self._commit([(table, version, fingerprint, r["count"], _now(), r[part_col]) for r in counts])
         return [r[part_col] for r in counts]
 
-    def read_parts(self, table: str, schema: T.StructType, part_col: str) -> DataFrame:
-        """Every committed part of ``table``, each from its newest version."""
+    def read_parts(self, table: str, schema: T.StructType, part_col: str, after: str | None = None) -> DataFrame:
+        """Every committed part of ``table``, each from its newest version;
+        with ``after``, only parts whose value sorts after it."""
         newest: dict = {}
         for r in self._load():
-            if r[0] != table:
+            if r[0] != table or (after is not None and (r[5] is None or r[5] <= after)):
                 continue
             if r[5] not in newest or (r[4], r[1]) > (newest[r[5]][4], newest[r[5]][1]):
                 newest[r[5]] = r

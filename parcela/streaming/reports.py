@@ -1,9 +1,9 @@
 """Reports kept current while listing rows stream in.
 
 Each job maintains the per-id survivor table with ``run_survivor_stream`` and,
-after every committed batch, recomputes its report from the current
-survivors, so the last committed report always equals the batch report over
-everything read so far.
+after every trigger run, recomputes its report from the current survivors, so
+the last committed report always equals the batch report over everything read
+so far.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def stream_offer_price_summary(spark: SparkSession, landing_dir: str, warehouse:
     """The staged offer summary over the residential survivors read so far."""
     stream = staged_ops.residential(listing_stream(spark, landing_dir), rules)
     store = run_survivor_stream(spark, stream, warehouse, rules,
-                                on_batch=refresh_report("offer_summary", _staged_summary(rules)))
+                                on_refresh=refresh_report("offer_summary", _staged_summary(rules)))
     return _latest_or_build(store, "offer_summary", current_survivors(spark, warehouse, rules),
                             _staged_summary(rules))
 
@@ -60,7 +60,7 @@ def stream_missing_value_report(spark: SparkSession, landing_dir: str, warehouse
     def build(rows: DataFrame) -> DataFrame:
         return profile.missing_report(rows, rules=rules)
 
-    store = run_survivor_stream(spark, stream, warehouse, rules, on_batch=refresh_report("missing_report", build))
+    store = run_survivor_stream(spark, stream, warehouse, rules, on_refresh=refresh_report("missing_report", build))
     return _latest_or_build(store, "missing_report", current_survivors(spark, warehouse, rules), build).orderBy(
         "null_pct", "column_name", ascending=[False, True]
     )
@@ -75,7 +75,7 @@ def stream_regional_price_report(spark: SparkSession, landing_dir: str, territor
         return report_ops.regional_stats(report_ops.with_region(report_ops.typed_listings(rows, rules), lookup, rules))
 
     store = run_survivor_stream(spark, listing_stream(spark, landing_dir), warehouse, rules,
-                                on_batch=refresh_report("regional_report", build))
+                                on_refresh=refresh_report("regional_report", build))
     out = _latest_or_build(store, "regional_report", current_survivors(spark, warehouse, rules), build)
     return report_ops.order_report(out)
 

@@ -3,11 +3,14 @@
 A streaming aggregation keeps, per listing id, the minimum of a struct whose
 leading fields encode the survivor order (earliest load, then the text
 tie-break, NULLs last); the remaining fields carry the row.  The state store
-therefore holds exactly one row per id, and a late row that precedes the
-counted one replaces it.  Each micro-batch emits the ids it changed; they are
-committed as one part of a ``TableStore`` table keyed by batch id (a replayed
-batch overwrites its own part), and the current table is the minimum per id
-over all committed parts.
+therefore holds exactly one row per id, partial aggregation combines a hot
+id's rows map-side, and a late row that precedes the counted one replaces it.
+
+Each micro-batch emits the ids it changed; they are committed as one part of a
+``TableStore`` table keyed by batch id, so a replayed batch overwrites its own
+part.  After each trigger run the parts are compacted into a snapshot, and the
+current table is the minimum per id over the snapshot and the parts after it.
+Reports are refreshed from that table once per trigger run.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from parcela.sources.tables import TableStore
 
 _ORDER_FIELDS = "__order"
 VERSIONS = "survivor_versions"
+SNAPSHOT = "survivor_snapshot"
 
 
 def survivor_struct(rules: Rules = DEFAULT_RULES) -> Column:
@@ -36,37 +40,46 @@ def survivor_struct(rules: Rules = DEFAULT_RULES) -> Column:
     return F.struct(F.struct(*fields).alias(_ORDER_FIELDS), F.struct(*LISTING_COLUMNS).alias("row"))
 
 
-def _current(spark: SparkSession, store: TableStore, rules: Rules) -> DataFrame:
-    """The survivor per id over all committed batch parts."""
-    versions = store.read_parts(VERSIONS, _versions_schema(), "batch")
-    best = versions.groupBy("id").agg(F.min("s").alias("s"))
-    return best.select("s.row.*")
-
-
-def _versions_schema() -> T.StructType:
+def _struct_schema(rules: Rules) -> T.StructType:
     order = T.StructType(
-        [f for i, c in enumerate(["ingested_at", *DEFAULT_RULES.tie_break_columns])
+        [f for i, c in enumerate(["ingested_at", *rules.tie_break_columns])
          for f in (T.StructField(f"n{i}", T.BooleanType(), False),
                    T.StructField(f"k{i}", LISTINGS_SCHEMA[c].dataType))]
     )
     s = T.StructType([T.StructField(_ORDER_FIELDS, order), T.StructField("row", LISTINGS_SCHEMA)])
-    return T.StructType([T.StructField("id", T.StringType()), T.StructField("s", s),
-                         T.StructField("batch", T.StringType())])
+    return T.StructType([T.StructField("id", T.StringType()), T.StructField("s", s)])
+
+
+def _current_structs(store: TableStore, rules: Rules) -> DataFrame:
+    """(id, s) of every id: the minimum over the snapshot and newer batch parts."""
+    schema = _struct_schema(rules)
+    snap = store.latest(SNAPSHOT, reload_on_miss=False)
+    after = snap["fingerprint"] if snap else None
+    parts_schema = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+    newer = store.read_parts(VERSIONS, parts_schema, "batch", after=after).select("id", "s")
+    rows = newer.unionByName(store.read(SNAPSHOT).select("id", "s")) if snap else newer
+    return rows.groupBy("id").agg(F.min("s").alias("s"))
+
+
+def compact(store: TableStore, rules: Rules = DEFAULT_RULES) -> None:
+    """Fold every committed batch part into a new snapshot."""
+    parts = [p for p in store.parts(VERSIONS) if p is not None]
+    snap = store.latest(SNAPSHOT, reload_on_miss=False)
+    if not parts or (snap and max(parts) <= snap["fingerprint"]):
+        return
+    store.write(_current_structs(store, rules), SNAPSHOT, fingerprint=max(parts))
 
 
 def run_survivor_stream(spark: SparkSession, stream: DataFrame, warehouse: str, rules: Rules = DEFAULT_RULES,
-                        on_batch: Callable[[TableStore, DataFrame], None] | None = None) -> TableStore:
-    """Keep the survivor per id of ``stream`` in ``warehouse``; process what
-    has landed, then stop.  ``on_batch(store, current_table)`` runs after each
-    committed batch, e.g. to refresh a report."""
+                        on_refresh: Callable[[TableStore, DataFrame], None] | None = None) -> TableStore:
+    """Keep the survivor per id of ``stream`` in ``warehouse``: process what has
+    landed, stop, compact, then call ``on_refresh(store, current_rows)``."""
     store = TableStore(spark, warehouse)
     agg = stream.groupBy("id").agg(F.min(survivor_struct(rules)).alias("s"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        part = batch.select("id", "s", F.lit(f"{batch_id:012d}").alias("batch"))
-        store.write_parts(part, VERSIONS, part_col="batch")
-        if on_batch is not None:
-            on_batch(store, _current(spark, store, rules))
+        store.write_parts(batch.select("id", "s", F.lit(f"{batch_id:012d}").alias("batch")), VERSIONS,
+                          part_col="batch")
 
     query = (
         agg.writeStream.outputMode("update")
@@ -76,15 +89,19 @@ def run_survivor_stream(spark: SparkSession, stream: DataFrame, warehouse: str,
         .start()
     )
     query.awaitTermination()
+    compact(store, rules)
+    if on_refresh is not None:
+        on_refresh(store, current_survivors(spark, warehouse, rules))
     return store
 
 
 def current_survivors(spark: SparkSession, warehouse: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return _current(spark, TableStore(spark, warehouse), rules)
+    """The current survivor rows (listing columns)."""
+    return _current_structs(TableStore(spark, warehouse), rules).select("s.row.*")
 
 
 def refresh_report(name: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[TableStore, DataFrame], None]:
-    """An ``on_batch`` hook that recomputes report ``name`` from the current
+    """An ``on_refresh`` hook that recomputes report ``name`` from the current
     survivors and commits it as the report's newest version."""
     def hook(store: TableStore, current: DataFrame) -> None:
         store.write(build(current), name)
