@@ -21,13 +21,21 @@ from parcela.rules import DEFAULT_RULES, Rules
 _RN = "__survivor_rank"
 
 
-def survivor_order(rules: Rules = DEFAULT_RULES, latest: bool = False, time_col: str = "ingested_at") -> list[Column]:
+def order_columns(rules: Rules = DEFAULT_RULES, whole_rows: bool = False) -> list[str]:
+    """Text tie-break columns in order; ``whole_rows`` adds the open columns."""
+    extra = list(rules.open_tie_break_columns) if whole_rows else []
+    return [*rules.tie_break_columns, *extra]
+
+
+def survivor_order(rules: Rules = DEFAULT_RULES, latest: bool = False, time_col: str = "ingested_at",
+                   whole_rows: bool = False) -> list[Column]:
     """Sort keys that put an id's survivor first.
 
     ``latest`` picks the newest load instead of the first one; the text
-    tie-break stays ascending either way."""
+    tie-break stays ascending either way.  ``whole_rows`` also orders by the
+    columns the rules leave open, for jobs that return entire rows."""
     first = F.col(time_col).desc_nulls_last() if latest else F.col(time_col).asc_nulls_last()
-    return [first] + [F.col(c).asc_nulls_last() for c in rules.tie_break_columns]
+    return [first] + [F.col(c).asc_nulls_last() for c in order_columns(rules, whole_rows)]
 
 
 def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
@@ -37,6 +45,9 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> D
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
-def dedupe_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, key: str = "id") -> DataFrame:
-    """One survivor row per listing id, columns unchanged."""
-    return first_per_key(df, key, survivor_order(rules))
+def dedupe_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, key: str = "id",
+                    whole_rows: bool = False) -> DataFrame:
+    """One survivor row per listing id, columns unchanged.  Pass ``whole_rows``
+    when the caller returns entire rows; a caller that keeps only decided
+    columns leaves it off, so the open columns are pruned from the scan."""
+    return first_per_key(df, key, survivor_order(rules, whole_rows=whole_rows))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcela.functions import WHITESPACE
-from parcela.operators.dedupe import dedupe_listings
+from parcela.operators.dedupe import dedupe_listings, order_columns
 from parcela.operators.sizing import broadcast_if_small
 from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources import LISTING_COLUMNS
@@ -36,7 +36,8 @@ def _ordered_key(cols: list[Column]) -> Column:
 
 def merge_first_loaded(state: DataFrame, batch: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One survivor per id over the state and the batch (first-loaded rule)."""
-    return dedupe_listings(state.select(*LISTING_COLUMNS).unionByName(batch.select(*LISTING_COLUMNS)), rules)
+    return dedupe_listings(state.select(*LISTING_COLUMNS).unionByName(batch.select(*LISTING_COLUMNS)), rules,
+                           whole_rows=True)
 
 
 def latest_state_rows(batch: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def upsert_latest(state: DataFrame, batch: DataFrame, rules: Rules = DEFAULT_RUL
     One aggregate with partial aggregation, so a hot id is combined map-side."""
     rows = state.unionByName(latest_state_rows(batch))
     key = _ordered_key(
-        [-F.unix_micros("ingested_at")] + [F.col(c) for c in rules.tie_break_columns]
+        [-F.unix_micros("ingested_at")] + [F.col(c) for c in order_columns(rules, whole_rows=True)]
     )
     return rows.groupBy("id").agg(
         F.min_by(F.struct(*[c for c in LISTING_COLUMNS if c != "id"]), key).alias("__row"),

@@ -19,7 +19,7 @@ def residential(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def unique(residential_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return dedupe_listings(residential_rows, rules)
+    return dedupe_listings(residential_rows, rules, whole_rows=True)
 
 
 def geoarea(unique_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

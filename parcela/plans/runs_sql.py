@@ -1,6 +1,6 @@
 """DuckDB restatements of the scrape-run and listing-history reports."""
 
-from parcela.plans.sql_parts import LISTING_COLS, SURVIVOR_ORDER, TIE_BREAK, num
+from parcela.plans.sql_parts import DECIDED_ORDER, LISTING_COLS, TIE_BREAK, num
 
 SCRAPE_RUN_STATS_SQL = f"""WITH
 per_row AS (
@@ -29,7 +29,7 @@ LISTING_LIFETIMES_SQL = """SELECT id, min(ingested_at) AS first_seen, max(ingest
        (epoch_us(max(ingested_at)) - epoch_us(min(ingested_at))) / 86400e6 AS days_listed
 FROM listings WHERE id IS NOT NULL GROUP BY id"""
 
-_ORDER = SURVIVOR_ORDER
+_ORDER = DECIDED_ORDER
 LISTING_PRICE_CHANGES_SQL = f"""WITH
 rows AS (
   SELECT DISTINCT id, ingested_at, {', '.join(TIE_BREAK)} FROM listings WHERE id IS NOT NULL

@@ -19,8 +19,12 @@ TIE_BREAK = (
     "createdAt", "data_priceTotal", "data_livingArea", "data_district", "data_gpsCoord_lat",
     "data_gpsCoord_lon", "data_offerType", "data_type", "data_city",
 )
-SURVIVOR_ORDER = "ingested_at ASC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in TIE_BREAK)
-LATEST_ORDER = "ingested_at DESC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in TIE_BREAK)
+# Columns left open among tied rows, ordered too where whole rows are returned.
+OPEN_TIE_BREAK = ("data_title", "data_description", "data_url", "run_id")
+DECIDED_ORDER = "ingested_at ASC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in TIE_BREAK)
+SURVIVOR_ORDER = "ingested_at ASC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in TIE_BREAK + OPEN_TIE_BREAK)
+LATEST_ORDER = "ingested_at DESC NULLS LAST, " + ", ".join(
+    f"{c} ASC NULLS LAST" for c in TIE_BREAK + OPEN_TIE_BREAK)
 LISTING_COLS = (
     "id, createdAt, data_offerType, data_type, data_priceTotal, data_livingArea, data_city, "
     "data_district, data_gpsCoord_lat, data_gpsCoord_lon, data_title, data_description, data_url, "

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcela.operators.dedupe import order_columns
 from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources import LISTING_COLUMNS, LISTINGS_SCHEMA
 from parcela.sources.tables import TableStore
@@ -33,7 +34,7 @@ SNAPSHOT = "survivor_snapshot"
 
 def survivor_struct(rules: Rules = DEFAULT_RULES) -> Column:
     """Struct ordering rows by the survivor rule, then carrying all columns."""
-    order_cols = ["ingested_at", *rules.tie_break_columns]
+    order_cols = ["ingested_at", *order_columns(rules, whole_rows=True)]
     fields = []
     for i, c in enumerate(order_cols):
         fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"k{i}")]
@@ -42,7 +43,7 @@ def survivor_struct(rules: Rules = DEFAULT_RULES) -> Column:
 
 def _struct_schema(rules: Rules) -> T.StructType:
     order = T.StructType(
-        [f for i, c in enumerate(["ingested_at", *rules.tie_break_columns])
+        [f for i, c in enumerate(["ingested_at", *order_columns(rules, whole_rows=True)])
          for f in (T.StructField(f"n{i}", T.BooleanType(), False),
                    T.StructField(f"k{i}", LISTINGS_SCHEMA[c].dataType))]
     )

@@ -49,13 +49,13 @@ DECIDED = ["id", "createdAt", "data_offerType", "data_type", "data_priceTotal",
 ], ids=["unique", "geoarea"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_survivor_stages_match_sql(spark, job, sql, folder, request):
-    # Rows still tied may differ in title, description, url, images or run_id,
-    # which are left open; compare the decided columns.
+    # Ties on the decided columns are broken on the open ones as well, so the
+    # whole rows agree.
     data = request.getfixturevalue(folder)
     df = job(spark, data)
     ids = [r.id for r in df.select("id").collect()]
     assert len(set(ids)) == len(ids)
-    assert_same(df.select(*DECIDED), f"SELECT {', '.join(DECIDED)} FROM ({sql})", data)
+    assert_same(df, sql, data)
 
 
 def test_rent_ranking_is_sorted(spark, sf001):
