@@ -20,7 +20,7 @@ TIE_BREAK = (
     "data_gpsCoord_lon", "data_offerType", "data_type", "data_city",
 )
 # Columns left open among tied rows, ordered too where whole rows are returned.
-OPEN_TIE_BREAK = ("data_title", "data_description", "data_url", "run_id")
+OPEN_TIE_BREAK = ("data_title", "data_description", "data_url", "run_id", "data_images")
 DECIDED_ORDER = "ingested_at ASC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in TIE_BREAK)
 SURVIVOR_ORDER = "ingested_at ASC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in TIE_BREAK + OPEN_TIE_BREAK)
 LATEST_ORDER = "ingested_at DESC NULLS LAST, " + ", ".join(

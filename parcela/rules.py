@@ -49,7 +49,7 @@ class Rules:
     )
     # Columns the rules leave open among rows still tied; jobs that return whole
     # rows break such ties on them too, so their output is fully deterministic.
-    open_tie_break_columns: tuple[str, ...] = ("data_title", "data_description", "data_url", "run_id")
+    open_tie_break_columns: tuple[str, ...] = ("data_title", "data_description", "data_url", "run_id", "data_images")
     # Mean Earth radius in km used for great-circle distances.
     earth_radius_km: float = 6371.0088
 
