@@ -14,7 +14,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcela.operators.stats import group_price_stats
+from parcela.operators.sizing import broadcast_if_small
+from parcela.operators.stats import MAX_BROADCAST_GROUPS, group_price_stats
 
 CATEGORICAL = ("offer_type", "property_type", "region")
 NUMERIC = ("area_f", "year_f", "lat_f", "lon_f")
@@ -64,7 +65,8 @@ def impute_areas(candidates: DataFrame, reference: DataFrame, keys: list[str], f
     implied area outside [low, high] (a placeholder price) stays NULL."""
     fine = group_price_stats(reference, keys, "price_per_m2", mean=None, median="fine_median")
     coarse = group_price_stats(reference, fallback, "price_per_m2", mean=None, median="coarse_median")
-    joined = candidates.join(F.broadcast(fine), keys, "left").join(F.broadcast(coarse), fallback, "left")
+    joined = candidates.join(broadcast_if_small(fine, MAX_BROADCAST_GROUPS), keys, "left").join(
+        broadcast_if_small(coarse, MAX_BROADCAST_GROUPS), fallback, "left")
     med = F.coalesce(F.col("fine_median"), F.col("coarse_median"))
     basis = F.when(F.col("fine_median").isNotNull(), F.lit("+".join(keys))).when(
         F.col("coarse_median").isNotNull(), F.lit("+".join(fallback)))
@@ -80,12 +82,14 @@ def robust_scores(rows: DataFrame, keys: list[str], threshold: float = 3.5) -> D
     # Checkpointed once: both median passes and the joins read this narrow table.
     x = rows.withColumn("__lx", F.ln(F.col("price_per_m2").cast("double"))).checkpoint(eager=True)
     med = group_price_stats(x, keys, "__lx", mean=None, median="group_median_log", count="group_rows")
-    with_med = x.join(F.broadcast(med), [x[k].eqNullSafe(med[k]) for k in keys], "left")
+    med = broadcast_if_small(med, MAX_BROADCAST_GROUPS)
+    with_med = x.join(med, [x[k].eqNullSafe(med[k]) for k in keys], "left")
     for k in keys:
         with_med = with_med.drop(med[k])
     dev = with_med.withColumn("__dev", F.abs(F.col("__lx") - F.col("group_median_log"))).checkpoint(eager=True)
     mad = group_price_stats(dev, keys, "__dev", mean=None, median="mad_log")
-    out = dev.join(F.broadcast(mad), [dev[k].eqNullSafe(mad[k]) for k in keys], "left")
+    mad = broadcast_if_small(mad, MAX_BROADCAST_GROUPS)
+    out = dev.join(mad, [dev[k].eqNullSafe(mad[k]) for k in keys], "left")
     for k in keys:
         out = out.drop(mad[k])
     scale = F.lit(1.4826) * F.col("mad_log")

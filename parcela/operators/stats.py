@@ -26,14 +26,18 @@ _ACCURACY = 10_000
 _MARGIN = 2.0 / _ACCURACY
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+# Group tables up to this many rows are broadcast; larger ones are shuffled.
+MAX_BROADCAST_GROUPS = 1_000_000
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], small: bool) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"__r_{k}"])
         cond = c if cond is None else cond & c
-    return left.join(F.broadcast(renamed), cond, "inner").drop(*[f"__r_{k}" for k in keys])
+    return left.join(F.broadcast(renamed) if small else renamed, cond, "inner").drop(*[f"__r_{k}" for k in keys])
 
 
 def group_price_stats(df: DataFrame, keys: list[str], value: str,
@@ -59,9 +63,11 @@ def group_price_stats(df: DataFrame, keys: list[str], value: str,
     if not median:
         return stats.drop("__n")
 
-    # Groups are few (one per key combination), so the stats table is broadcast.
+    # One row per group, materialised once; its size decides the join strategy.
+    stats = stats.checkpoint(eager=True)
+    small = stats.count() <= MAX_BROADCAST_GROUPS
     br = stats.select(*keys, "__n", F.col("__br")[0].alias("__lo"), F.col("__br")[1].alias("__hi"))
-    near = _null_safe_join(df.where(v.isNotNull()).select(*keys, v.alias("__v")), br, keys)
+    near = _null_safe_join(df.where(v.isNotNull()).select(*keys, v.alias("__v")), br, keys, small)
     near = near.where(F.col("__v") <= F.col("__hi")).withColumn(
         "__v", F.when(F.col("__v") < F.col("__lo"), F.lit(None)).otherwise(F.col("__v"))
     )
@@ -84,8 +90,9 @@ def group_price_stats(df: DataFrame, keys: list[str], value: str,
     )
     out = stats.drop("__br", "__n")
     # Every group with at least one value has a median row; keep all-NULL groups.
+    mid = mid.select(*[F.col(k).alias(f"__m_{k}") for k in keys], median)
     out = out.join(
-        F.broadcast(mid.select(*[F.col(k).alias(f"__m_{k}") for k in keys], median)),
+        F.broadcast(mid) if small else mid,
         [out[k].eqNullSafe(F.col(f"__m_{k}")) for k in keys] if keys else F.lit(True),
         "left",
     ).drop(*[f"__m_{k}" for k in keys])

@@ -9,6 +9,7 @@ from parcela.functions import apply_aliases, is_missing, listing_district_key, n
 from parcela.operators import estimates, regions
 from parcela.operators import report as report_ops
 from parcela.operators.clean import band_pred
+from parcela.operators.sizing import broadcast_if_small
 from parcela.plans import inputs
 from parcela.plans.report import region_lookup, typed_unique_listings
 from parcela.plans.staged import _stage
@@ -19,7 +20,7 @@ def _with_region_and_coords(spark: SparkSession, data_dir: str, typed: DataFrame
     lookup = region_lookup(spark, data_dir)
     # One region per key (the smallest), so a key with two register texts does not duplicate rows.
     one = lookup.groupBy("district_key").agg(F.min("region").alias("region"))
-    joined = typed.join(F.broadcast(one), "district_key", "left")
+    joined = typed.join(broadcast_if_small(one, 1_000_000), "district_key", "left")
     return joined.withColumn("lat_num", read_float("lat")).withColumn("lon_num", read_float("lon"))
 
 
@@ -73,7 +74,7 @@ def price_anomaly_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFA
     keyed = priced.withColumn("district_key", listing_district_key(apply_aliases("data_district", rules)))
     lookup = regions.region_lookup(inputs.territories(spark, data_dir))
     one = lookup.groupBy("district_key").agg(F.min("region").alias("region"))
-    rows = keyed.join(F.broadcast(one), "district_key", "left").select(
+    rows = keyed.join(broadcast_if_small(one, 1_000_000), "district_key", "left").select(
         "id", "region", F.col("data_type").alias("property_type"), F.col("data_offerType").alias("offer_type"),
         "price_per_m2")
     scored = estimates.robust_scores(rows, ["region", "property_type", "offer_type"])
