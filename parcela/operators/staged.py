@@ -18,8 +18,11 @@ def residential(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return clean.keep_property_types(raw, rules=rules)
 
 
-def unique(residential_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return dedupe_listings(residential_rows, rules, whole_rows=True)
+def unique(residential_rows: DataFrame, rules: Rules = DEFAULT_RULES, whole_rows: bool = True) -> DataFrame:
+    """One first-loaded row per id.  ``whole_rows`` also orders ties by the
+    open columns; callers that keep only decided columns turn it off so the
+    large text columns are pruned from the scan."""
+    return dedupe_listings(residential_rows, rules, whole_rows=whole_rows)
 
 
 def geoarea(unique_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,12 +60,22 @@ STAGE_FUNCTIONS = {
 }
 
 
-def run_stages(raw: DataFrame, rules: Rules = DEFAULT_RULES, until: str = "summary") -> dict[str, DataFrame]:
-    """All stages up to ``until`` as lazy DataFrames, keyed by stage name."""
+# Stages whose output still holds the columns the survivor rule leaves open.
+WHOLE_ROW_STAGES = ("residential", "unique", "geoarea")
+
+
+def run_stages(raw: DataFrame, rules: Rules = DEFAULT_RULES, until: str = "summary",
+               whole_rows: bool | None = None) -> dict[str, DataFrame]:
+    """All stages up to ``until`` as lazy DataFrames, keyed by stage name.
+
+    By default open-column ties are ordered only when ``until`` returns whole
+    rows; a report over decided columns passes ``whole_rows=False``."""
+    if whole_rows is None:
+        whole_rows = until in WHOLE_ROW_STAGES
     out: dict[str, DataFrame] = {"raw": raw}
     prev = raw
     for name in STAGES:
-        prev = STAGE_FUNCTIONS[name](prev, rules)
+        prev = unique(prev, rules, whole_rows) if name == "unique" else STAGE_FUNCTIONS[name](prev, rules)
         out[name] = prev
         if name == until:
             break

@@ -42,28 +42,28 @@ def duplicate_listing_ids(spark: SparkSession, data_dir: str, rules: Rules = DEF
 
 def missing_value_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count and share of missing price, area, district and coordinates among unique listings."""
-    return profile.missing_report(_stage(spark, data_dir, "unique", rules), rules=rules)
+    return profile.missing_report(_stage(spark, data_dir, "unique", rules, whole_rows=False), rules=rules)
 
 
 def area_profile(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return profile.area_profile(_stage(spark, data_dir, "unique", rules), rules)
+    return profile.area_profile(_stage(spark, data_dir, "unique", rules, whole_rows=False), rules)
 
 
 def price_profile(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return profile.price_profile(_stage(spark, data_dir, "unique", rules), rules)
+    return profile.price_profile(_stage(spark, data_dir, "unique", rules, whole_rows=False), rules)
 
 
 def district_profile(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return profile.district_profile(_stage(spark, data_dir, "unique", rules), rules)
+    return profile.district_profile(_stage(spark, data_dir, "unique", rules, whole_rows=False), rules)
 
 
 def gps_profile(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return profile.gps_profile(_stage(spark, data_dir, "unique", rules), rules)
+    return profile.gps_profile(_stage(spark, data_dir, "unique", rules, whole_rows=False), rules)
 
 
 def listing_quality_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All unique-listing quality checks in one table."""
-    return profile.quality_audit(_stage(spark, data_dir, "unique", rules), rules)
+    return profile.quality_audit(_stage(spark, data_dir, "unique", rules, whole_rows=False), rules)
 
 
 def price_extremes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

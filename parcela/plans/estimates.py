@@ -53,7 +53,7 @@ def impute_missing_area(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
     """Unique residential listings whose area is missing or implausible but
     whose price is positive, with an area estimated from the median price per
     m2 of listings like them (same offer, type and district; else offer and type)."""
-    unique = _stage(spark, data_dir, "unique", rules)
+    unique = _stage(spark, data_dir, "unique", rules, whole_rows=False)
     keyed = unique.withColumn("district_key", listing_district_key(apply_aliases("data_district", rules))).withColumn(
         "price", number("data_priceTotal")).withColumn("area", number("data_livingArea"))
     plausible = F.coalesce(F.col("area").between(rules.area_low, rules.area_high), F.lit(False))

@@ -15,8 +15,8 @@ from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources.tables import TableStore, shared_folder
 
 
-def _stage(spark: SparkSession, data_dir: str, name: str, rules: Rules) -> DataFrame:
-    return ops.run_stages(inputs.listings(spark, data_dir), rules, until=name)[name]
+def _stage(spark: SparkSession, data_dir: str, name: str, rules: Rules, whole_rows: bool | None = None) -> DataFrame:
+    return ops.run_stages(inputs.listings(spark, data_dir), rules, until=name, whole_rows=whole_rows)[name]
 
 
 def residential_listings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -155,7 +155,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0))
 
-    uniq = ops.unique(ops.residential(raw, rules), rules)
+    uniq = ops.unique(ops.residential(raw, rules), rules, whole_rows=False)
     uniq_counts = uniq.agg(
         F.count(F.lit(1)).alias("u_rows"), n(has_id).alias("u_ids"),
         n(geo).alias("g_rows"), n(geo & has_id).alias("g_ids"),
