@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from parcela.plans import enrich, report, staged
 from tests.oracle import duck_rows
@@ -17,7 +18,9 @@ def hav(lat1, lon1, lat2, lon2):
     return 2 * R * math.asin(min(1.0, math.sqrt(h)))
 
 
-def test_region_from_coordinates_is_the_nearest_centre(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_region_from_coordinates_is_the_nearest_centre(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     got = {r.listing_id: r for r in enrich.region_from_coordinates(spark, sf001).collect()}
     lost = [r for r in report.listings_with_region(spark, sf001).collect() if r.region is None]
     _, centres = duck_rows(
@@ -41,7 +44,9 @@ def lev(a, b):
     return prev[-1]
 
 
-def test_fuzzy_district_match_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fuzzy_district_match_brute_force(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     got = {r.district_key: (r.matched_key, r.distance) for r in enrich.fuzzy_district_match(spark, sf001).collect()}
     known = sorted({r.district_key for r in report.region_lookup(spark, sf001).collect() if r.district_key is not None})
     keys = {r.district_key for r in report.typed_unique_listings(spark, sf001).select("district_key").collect()}
@@ -55,7 +60,9 @@ def test_fuzzy_district_match_brute_force(spark, sf001):
     assert got == expect and expect
 
 
-def test_cross_id_groups_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cross_id_groups_brute_force(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     _, rows = duck_rows(
         f"WITH {REPORT_CTES} SELECT listing_id, offer_type, property_type, area, "
         "TRY_CAST(trim(lat) AS DOUBLE), TRY_CAST(trim(lon) AS DOUBLE) FROM typed "
