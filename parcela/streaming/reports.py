@@ -1,20 +1,24 @@
 """Reports kept current while listing rows stream in.
 
-Each job maintains the per-id survivor table with ``run_survivor_stream`` and,
-after every trigger run, recomputes its report from the current survivors, so
-the last committed report always equals the batch report over everything read
-so far.
+Sums and counts (offer summary, missing-value report) are maintained by deltas
+per batch (``parcela.streaming.deltas``).  The regional report needs exact
+medians, so it keeps the per-id survivor table with ``run_survivor_stream``
+and recomputes the report from it after every trigger run.  Either way the
+last committed result equals the batch report over everything read so far.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcela.operators import profile, regions
+from parcela.functions import is_missing, percent_2dp, price_per_m2
+from parcela.operators import clean, profile, regions
 from parcela.operators import report as report_ops
 from parcela.operators import staged as staged_ops
 from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources.tables import TableStore
+from parcela.streaming import deltas
 from parcela.streaming.ingest import run_ingest_stream, stored_raw
 from parcela.streaming.sources import listing_stream
 from parcela.streaming.survivors import current_survivors, refresh_report, run_survivor_stream
@@ -33,36 +37,47 @@ def stream_unique_listings(spark: SparkSession, landing_dir: str, warehouse: str
     return current_survivors(spark, warehouse, rules)
 
 
-def _staged_summary(rules: Rules):
-    def build(unique_rows: DataFrame) -> DataFrame:
-        rows = unique_rows
-        for name in ("geoarea", "reduced", "logical", "priced", "summary"):
-            rows = staged_ops.STAGE_FUNCTIONS[name](rows, rules)
-        return rows
-    return build
-
-
 def stream_offer_price_summary(spark: SparkSession, landing_dir: str, warehouse: str,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The staged offer summary over the residential survivors read so far."""
+    """The staged offer summary over the residential survivors read so far,
+    maintained by deltas: each id counts towards its offer type only while its
+    survivor passes the location, area, logic and price-band rules."""
     stream = staged_ops.residential(listing_stream(spark, landing_dir), rules)
-    store = run_survivor_stream(spark, stream, warehouse, rules,
-                                on_refresh=refresh_report("offer_summary", _staged_summary(rules)))
-    return _latest_or_build(store, "offer_summary", current_survivors(spark, warehouse, rules),
-                            _staged_summary(rules))
+    ratio = price_per_m2("data_priceTotal", "data_livingArea")
+    counted = clean.geoarea_pred(rules) & clean.logical_pred(rules) & clean.band_pred(ratio=ratio, rules=rules)
+    group = F.when(counted, F.col("data_offerType"))
+    micros = (ratio * F.lit(1_000_000)).cast("long")
+    store = deltas.run_delta_stream(spark, deltas.delta_stream(stream, group, [F.lit(1), micros], rules), warehouse, 2)
+    sums = deltas.totals(spark, store, 2).where(F.col("v0") > 0)
+    return sums.select(
+        F.col("g").alias("offer_type"),
+        (F.col("v1") / F.col("v0") / F.lit(1e6)).cast("double").alias("avg_price_per_m2"),
+        F.col("v0").cast("bigint").alias("count_rows"),
+    )
 
 
 def stream_missing_value_report(spark: SparkSession, landing_dir: str, warehouse: str,
                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The missing-value report over the residential survivors read so far."""
+    """The missing-value report over the residential survivors read so far,
+    maintained by deltas of the survivor count and its five missing flags."""
     stream = staged_ops.residential(listing_stream(spark, landing_dir), rules)
-
-    def build(rows: DataFrame) -> DataFrame:
-        return profile.missing_report(rows, rules=rules)
-
-    store = run_survivor_stream(spark, stream, warehouse, rules, on_refresh=refresh_report("missing_report", build))
-    return _latest_or_build(store, "missing_report", current_survivors(spark, warehouse, rules), build).orderBy(
-        "null_pct", "column_name", ascending=[False, True]
+    flags = [F.when(is_missing(c, rules), 1).otherwise(0) for c in profile.MISSING_REPORT_COLUMNS]
+    n = 1 + len(flags)
+    store = deltas.run_delta_stream(spark, deltas.delta_stream(stream, F.lit("all"), [F.lit(1), *flags], rules),
+                                    warehouse, n)
+    sums = deltas.totals(spark, store, n).where(F.col("v0") > 0)
+    wide = sums.groupBy().agg(
+        F.coalesce(F.sum("v0"), F.lit(0)).cast("bigint").alias("total"),
+        *[F.sum(f"v{i + 1}").alias(f"m{i}") for i in range(len(flags))],
+    )
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").cast("bigint").alias("nulls"))
+        for i, c in enumerate(profile.MISSING_REPORT_COLUMNS)
+    ]))
+    return (
+        wide.select("total", rows.alias("r"))
+        .select("r.column_name", "r.nulls", "total", percent_2dp(F.col("r.nulls"), F.col("total")).alias("null_pct"))
+        .orderBy(F.col("null_pct").desc_nulls_last(), F.col("column_name").asc())
     )
 
 
