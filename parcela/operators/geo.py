@@ -35,7 +35,9 @@ def nearest_centres(points: DataFrame, centres: DataFrame, cell_deg: float = 0.2
     lo_i, hi_i, lo_j, hi_j = cen.agg(F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).first()
     out_cols = ["pid", "d", "cid", *payload]
     if lo_i is None:
-        return points.select("pid").limit(0)
+        empty = [F.lit(None).cast("double").alias("d")] + [
+            F.lit(None).cast(centres.schema[c].dataType).alias(c) for c in ["cid", *payload]]
+        return points.select("pid", *empty).where(F.lit(False))
     cen = broadcast_if_small(cen, 5_000_000)
     pts = (points.select("pid", "lat", "lon")
            .withColumn("pi", F.floor(F.col("lat") / cell_deg))
@@ -64,7 +66,9 @@ def nearest_centres(points: DataFrame, centres: DataFrame, cell_deg: float = 0.2
         covers_all = ((F.col("pi") - r <= lo_i) & (F.col("pi") + r >= hi_i)
                       & (F.col("pj") - r <= lo_j) & (F.col("pj") + r >= hi_j))
         scored = pts.join(best, "pid", "left")
-        done = covers_all | (F.col("b").isNotNull() & (F.col("b.d") <= safe))
+        # Strictly inside the safe radius: a centre beyond the block at the same
+        # distance could otherwise win the tie on its smaller id.
+        done = covers_all | (F.col("b").isNotNull() & (F.col("b.d") < safe))
         results.append(scored.where(done).select("pid", "b.*"))
         rest = scored.where(~done).select("pid", "lat", "lon", "pi", "pj").checkpoint(eager=True)
         if rest.limit(1).count() == 0:
