@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela.llm.decontamination import contaminated
+from parcela.llm.personal_data import personal_spans, span_list
 from parcela.llm.quality_rules import BASE, STANDARD, passes, rule_ledger
 from parcela.llm.sharding import shard_documents
 from parcela.llm.source_mixing import mix_sources
@@ -41,6 +42,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its strict spans of personal data, counted and digested, and all spans with those learned."""
+    spans = personal_spans(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return spans.select(
+        "doc_id",
+        *(count(kind) for kind in ("email", "ip", "card", "phone")),
+        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+        span_list(F.concat("base", "added")).alias("spans"),
+    )
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the shard that each belongs to."""
     return shard_documents(_table(spark, data_dir, "documents"), SHARD_BYTES)
