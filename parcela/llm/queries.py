@@ -10,6 +10,7 @@ from parcela.llm.personal_data import personal_spans, span_list
 from parcela.llm.quality_rules import BASE, STANDARD, passes, rule_ledger
 from parcela.llm.sharding import shard_documents
 from parcela.llm.source_mixing import mix_sources
+from parcela.llm.suffix_blocks import remove_repeats
 
 #: Texts of one shard, in UTF-8 bytes.
 SHARD_BYTES = 64 << 20
@@ -42,6 +43,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document what is left after the removal of passages that stand elsewhere too."""
+    return remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its strict spans of personal data, counted and digested, and all spans with those learned."""
     spans = personal_spans(_table(spark, data_dir, "documents"))
