@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela.llm.decontamination import contaminated
+from parcela.llm.language_model import score_texts
+from parcela.llm.line_dedup import drop_repeated_lines
+from parcela.llm.ngram_join import similar_groups
 from parcela.llm.personal_data import personal_spans, span_list
 from parcela.llm.quality_rules import BASE, STANDARD, passes, rule_ledger
 from parcela.llm.sharding import shard_documents
@@ -30,6 +33,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without lines that repeat an earlier line of any document."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the base measurements, every rule's failure bit, and the standard policy's verdict."""
     ledger = rule_ledger(_table(spark, data_dir, "documents"), ["doc_id"])
@@ -43,6 +51,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the size of its shingle set and the group of similar documents that it belongs to."""
+    return similar_groups(_table(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its log10 probability under word counts and under the language model."""
+    return score_texts(_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document what is left after the removal of passages that stand elsewhere too."""
     return remove_repeats(_table(spark, data_dir, "documents")).select(
