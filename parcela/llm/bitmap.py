@@ -7,7 +7,10 @@ exactly afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +31,13 @@ def hash_bitmap(hashes: DataFrame, column: str) -> np.ndarray:
 def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     place = hashes >> np.uint64(64 - BITS)
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+
+
+def rows_in_bitmap(table: DataFrame, column: str, bitmap: np.ndarray, inside: bool = True) -> DataFrame:
+    """The rows whose hash the bitmap lets through, or all others."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_bitmap(bitmap, batch[column].to_numpy().view(np.uint64)) == inside))
+
+    return table.mapInArrow(pick, table.schema)

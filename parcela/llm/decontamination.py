@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcela.llm.bitmap import hash_bitmap, in_bitmap
+from parcela.llm.store import stored
 from parcela.llm.words import Texts, mix, slices, windows
 
 SEED_WORDS = 5
@@ -102,9 +103,9 @@ def contaminated(
     have no seed and match nothing, as do NULL and empty texts.  Rows under one
     key count together; items under one id too.  Other columns are ignored.
     """
-    items = _seeds(benchmark, item, item_text).withColumnsRenamed(
+    items = stored(_seeds(benchmark, item, item_text).withColumnsRenamed(
         {"id": "item_id", "at": "item_at", "words": "item_words"}
-    ).checkpoint()
+    ))
     found = _seeds(docs, key, text, hash_bitmap(items, "seed")).drop("words").withColumnRenamed("id", "doc_id")
     hits = found.join(items, "seed").distinct()
 

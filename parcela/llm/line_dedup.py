@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcela.llm.bitmap import hash_bitmap, in_bitmap
+from parcela.llm.store import stored
 from parcela.llm.words import Texts, mix, powers, slices
 
 #: Shorter lines only count as repeated when they are equal.
@@ -136,10 +137,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc and line of every line of ``docs`` (doc, text as binary) that repeats an earlier one."""
     lines = _read_lines(docs)
     place = F.struct("doc", "line")
-    distinct = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.max("halves").alias("halves")).checkpoint()
+    distinct = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.max("halves").alias("halves")))
     halves = distinct.select("hash", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    likely = halves.join(shared, "half", "left_semi").select("hash").distinct().checkpoint()
+    likely = stored(halves.join(shared, "half", "left_semi").select("hash").distinct())
 
     known = likely.join(distinct.select("hash", "first"), "hash")
     variants = _variants(docs, hash_bitmap(likely, "hash")).distinct().join(known, "hash")

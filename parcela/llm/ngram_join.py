@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcela.llm.exchange import PIECES, bucket_count, hashes_of, owners_of, pack, rows_to_batch
+from parcela.llm.store import stored
 from parcela.llm.words import Texts, mix, shingle_sets, slices
 from parcela.operators.graph import connected_components
 
@@ -195,10 +196,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Only a set whose shingles are all shared can have an equal one.
     whole = F.octet_length("tokens") == 8 * F.col("n")
     twin = F.when(whole, F.xxhash64("n", "tokens")).otherwise(F.xxhash64("id"))
-    sets = shared_shingles(read).withColumn("twin", twin).checkpoint()
+    sets = stored(shared_shingles(read).withColumn("twin", twin))
     some = sets.where(F.col("tokens").isNotNull())
     twins = some.groupBy("twin").agg(F.min("id").alias("id"))
-    distinct = some.join(twins, ["twin", "id"], "left_semi").dropDuplicates(["twin", "id"]).drop("twin").checkpoint()
+    distinct = stored(some.join(twins, ["twin", "id"], "left_semi").dropDuplicates(["twin", "id"]).drop("twin"))
     prefixes = [f"prefix{k}" for k in range(ORDERS)]
 
     # Similar sets mostly have the same first shingle under one order or another: this connects nearly all of them.
@@ -206,7 +207,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.explode(F.array(*(F.xxhash64(F.lit(k), f"least{k}") for k in range(ORDERS - 1)))).alias("group"),
         F.col("id").alias("label"), "id", "n", "tokens", *prefixes,
     )
-    links = _link_groups(near).checkpoint()
+    links = stored(_link_groups(near))
     labels = connected_components(links, "a", "b")
     labelled = distinct.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id"))
 
@@ -221,7 +222,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.xxhash64("token", F.least(own, other), F.greatest(own, other)))
     rest = posts.join(open_.select("token", "size"), "token").select("id", F.explode(pairs).alias("group"))
     left = rest.join(labelled.select("id", "label", "n", "tokens", *prefixes), "id")
-    links = links.unionByName(_link_groups(left)).checkpoint()
+    links = stored(links.unionByName(_link_groups(left)))
     labels = connected_components(links, "a", "b")
 
     first = twins.withColumnRenamed("id", "node").join(labels, "node", "left")

@@ -17,6 +17,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcela.llm.store import stored
+
 #: Strict kinds in the order of the output. Lookbehinds and possessive quantifiers only spare the
 #: regular expressions useless starts and deep recursion; they match the same spans as without.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -203,7 +205,7 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     loose = F.concat(*(_spans(F.col("text"), kind, pattern, hint) for kind, pattern, hint in LOOSE))
     found = read.select("key", strict_spans(F.col("text")).alias("base"), loose.alias("loose"))
     # Computed once: the votes are counted over all spans before any is judged.
-    found = found.checkpoint()
+    found = stored(found)
     apart = lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
     found = found.withColumn("loose", F.filter("loose", apart))
     votes = F.concat(

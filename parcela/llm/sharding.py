@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcela.llm.store import stored
+
 HASH_BITS = 63
 #: Bits looked at in one pass over the cells that are still too large.
 PASS_BITS = 8
@@ -32,7 +34,7 @@ def _prefix(bits: Column, hashed: str = "hash") -> Column:
 def _cells(rows: DataFrame, limit: int) -> DataFrame:
     """hash and bytes of the texts that fit into a shard."""
     small = rows.where(F.col("__size") <= limit)
-    return small.groupBy(F.col("__hash").alias("hash")).agg(F.sum("__size").alias("bytes")).checkpoint()
+    return stored(small.groupBy(F.col("__hash").alias("hash")).agg(F.sum("__size").alias("bytes")))
 
 
 def split_directory(cells: DataFrame, limit: int) -> DataFrame:
@@ -47,7 +49,7 @@ def split_directory(cells: DataFrame, limit: int) -> DataFrame:
         fine = cells.groupBy(_prefix(F.lit(end)).alias("cell")).agg(F.sum("bytes").alias("bytes"))
         levels = fine.select("bytes", "cell", F.explode(F.sequence(F.lit(depth + 1), F.lit(end))).alias("depth"))
         up = F.call_function("shiftrightunsigned", F.col("cell"), F.lit(end) - F.col("depth"))
-        sizes = levels.groupBy("depth", up.alias("prefix")).agg(F.sum("bytes").alias("bytes")).checkpoint()
+        sizes = stored(levels.groupBy("depth", up.alias("prefix")).agg(F.sum("bytes").alias("bytes")))
         large = sizes.where(F.col("bytes") > limit)
         above = large.select((F.col("depth") + 1).alias("depth"), F.col("prefix").alias("parent"))
         below = sizes.where(F.col("bytes") <= limit).withColumn("parent", F.shiftright("prefix", 1))
@@ -83,7 +85,7 @@ def shard_documents(
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     rows = docs.withColumns({"__hash": _hash(key), "__row": F.monotonically_increasing_id(), "__size": size})
     keys = _cells(rows, limit)
-    heavy = keys.where(F.col("bytes") > limit).select(F.col("hash").alias("__heavy")).checkpoint()
+    heavy = stored(keys.where(F.col("bytes") > limit).select(F.col("hash").alias("__heavy")))
     if heavy.isEmpty():
         cells = keys
     else:
@@ -93,7 +95,7 @@ def shard_documents(
         rows = rows.withColumn("__hash", apart).drop("__heavy")
         cells = _cells(rows, limit)
 
-    directory = split_directory(cells, limit).checkpoint()
+    directory = stored(split_directory(cells, limit))
     n = directory.count()
     index = max(0, n.bit_length() - 1)
     # Entry e lists the shards among the hashes that start with e's bits: most often one.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcela.llm.store import stored
+
 #: Above so many sources their rates are joined by shuffle, not broadcast.
 BROADCAST_SOURCES = 20_000
 
@@ -67,7 +69,7 @@ def mix_sources(
     """
     if copy in docs.columns:
         raise ValueError(f"the column {copy} exists; name another one for the copies' numbers")
-    sizes = source_sizes(docs, source, text).checkpoint()
+    sizes = stored(source_sizes(docs, source, text))
     weights = tempered_weights(sizes) if weights is None else weights
     known = sizes.alias("s").join(
         weights.select(F.col("source").alias("w_source"), "weight"), F.col("source").eqNullSafe(F.col("w_source"))

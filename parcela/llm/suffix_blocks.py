@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcela.llm.bitmap import hash_bitmap, in_bitmap, rows_in_bitmap
+from parcela.llm.store import stored
 from parcela.llm.words import Texts, slices
 
 MIN_BYTES = 200
@@ -42,8 +44,11 @@ def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _segments(docs: DataFrame, size: int) -> DataFrame:
-    """doc, bucket, body, at, n: runs of ``n`` strings from byte ``at`` on that share a bucket, and their text's hash."""
+def _segments(docs: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """doc, bucket, body, at, n: runs of ``n`` strings from byte ``at`` on that share a bucket, and their text's hash.
+
+    With a bitmap of buckets, only those.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -65,6 +70,9 @@ def _segments(docs: DataFrame, size: int) -> DataFrame:
             new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
             first = np.flatnonzero(new)
             n = np.diff(np.append(first, len(at)))
+            if wanted is not None:
+                some = in_bitmap(wanted, hashes[anchor[first]])
+                first, n = first[some], n[some]
             start, owner = at[first], owner[first]
             body = texts.hashes(sums, start, start + n + size - 1)
             yield pa.RecordBatch.from_arrays(
@@ -174,18 +182,20 @@ def repeated_ranges(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
 
     Ranges may overlap.
     """
-    segments = _segments(docs, size)
-    bodies = segments.groupBy("bucket", "body").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "at", "n")).alias("one")
-    ).checkpoint()
+    often = stored(_segments(docs, size).groupBy("bucket").count().where("count > 1").select("bucket"))
+    segments = stored(_segments(docs, size, hash_bitmap(often, "bucket")))
+    bodies = stored(
+        segments.groupBy("bucket", "body").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "at", "n")).alias("one"))
+    )
     twice = bodies.where("copies > 1").select("bucket", "body")
     settled = segments.join(twice, ["bucket", "body"], "left_semi").select(
         "doc", F.col("at").cast("long").alias("start"), (F.col("at") + F.col("n") + F.lit(size - 1)).cast("long").alias("end")
     )
     mixed = bodies.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
-    open_ = bodies.join(mixed, "bucket", "left_semi").select("bucket", "copies", "one.*")
+    open_ = stored(bodies.join(mixed, "bucket", "left_semi").select("bucket", "one.*"))
     part = F.substring("text", F.col("at") + 1, F.col("n") + F.lit(size - 1))
-    texts = open_.join(docs, "doc").select("bucket", "doc", "at", "n", part.alias("text"))
+    sources = rows_in_bitmap(docs, "doc", hash_bitmap(open_, "doc"))
+    texts = open_.join(sources, "doc").select("bucket", "doc", "at", "n", part.alias("text"))
     return settled.unionByName(_sort_blocks(texts, size))
 
 
@@ -202,7 +212,7 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, key: str = "doc_id",
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     read = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("doc"), body.alias("text"))
     ranges = repeated_ranges(read.select("doc", "text"), size)
-    merged = ranges.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    merged = stored(ranges.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,6 +237,9 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, key: str = "doc_id",
             )
 
     kind = read.schema["key"].dataType.simpleString()
-    joined = read.join(merged, "doc", "left").select("key", "text", "ranges")
+    touched = hash_bitmap(merged, "doc")
+    joined = rows_in_bitmap(read, "doc", touched).join(merged, "doc", "left").select("key", "text", "ranges")
+    whole = rows_in_bitmap(read, "doc", touched, inside=False).select("key", "text", F.lit(None).cast(merged.schema["ranges"].dataType).alias("ranges"))
+    joined = joined.unionByName(whole)
     schema = f"key {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return joined.mapInArrow(strip, schema).withColumnRenamed("key", key)
