@@ -25,7 +25,7 @@ from parcela.operators.graph import connected_components
 
 #: Similarity in percent from which two documents are linked.
 PERCENT = 75
-ORDERS = 3
+ORDERS = 2
 #: Sets compared in one block; larger groups are dealt into pairs of blocks.
 BLOCK_SETS = 1000
 
@@ -182,6 +182,25 @@ def _link_groups(rows: DataFrame) -> DataFrame:
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(blocks, "a long, b long")
 
 
+def _open_pairs(sets: DataFrame) -> DataFrame:
+    """a, b: sets with different labels and similar sizes that share a first shingle under each order."""
+    posts = sets.select("id", "n", "label", F.posexplode(F.array(*(F.col(f"prefix{k}") for k in range(ORDERS)))).alias("order", "first"))
+    posts = posts.select("id", "n", "label", "order", F.explode("first").alias("token"))
+    # Most sets under a shingle have one label: the others are held against all, not all against all.
+    main = posts.groupBy("order", "token").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.min_by("label", F.xxhash64("id")).alias("main")
+    ).where("low < high").select("order", "token", "main")
+    open_ = posts.join(main, ["order", "token"])
+    minor = open_.where("label != main").select("order", "token", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "label")))
+    met = open_.join(minor, ["order", "token"]).where(
+        (F.col("label") != F.col("label_b"))
+        & ((F.col("label") == F.col("main")) | (F.col("id") < F.col("id_b")))
+        & (100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b"))
+    )
+    pairs = met.groupBy(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).agg(F.bit_or(F.expr("shiftleft(1, `order`)")).alias("orders"))
+    return pairs.where(F.col("orders") == (1 << ORDERS) - 1).select("a", "b")
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, n_shingles and component_id (smallest key reachable by links) for every row.
 
@@ -204,24 +223,21 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # Similar sets mostly have the same first shingle under one order or another: this connects nearly all of them.
     near = distinct.select(
-        F.explode(F.array(*(F.xxhash64(F.lit(k), f"least{k}") for k in range(ORDERS - 1)))).alias("group"),
+        F.explode(F.array(*(F.xxhash64(F.lit(k), f"least{k}") for k in range(ORDERS)))).alias("group"),
         F.col("id").alias("label"), "id", "n", "tokens", *prefixes,
     )
     links = stored(_link_groups(near))
     labels = connected_components(links, "a", "b")
     labelled = distinct.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id"))
 
-    # What is left: sets of different components that share a shingle among their first ones.
-    posts = labelled.select(F.explode("prefix0").alias("token"), "id", "label")
-    open_ = posts.groupBy("token").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"), F.sum(F.xxhash64("id") / 4096).cast("long").alias("members")
-    ).where("low < high")
-    open_ = open_.groupBy("size", "members", "low", "high").agg(F.min("token").alias("token"))
-    parts = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.xxhash64("token", F.least(own, other), F.greatest(own, other)))
-    rest = posts.join(open_.select("token", "size"), "token").select("id", F.explode(pairs).alias("group"))
-    left = rest.join(labelled.select("id", "label", "n", "tokens", *prefixes), "id")
+    # What is left: sets of different components that share one of their first shingles under every order.
+    pairs = stored(_open_pairs(labelled))
+    blocks = connected_components(pairs, "a", "b")
+    sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    meet = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64("block", F.least(own, other), F.greatest(own, other)))
+    dealt = blocks.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("block"), "parts")
+    left = dealt.select("id", F.explode(meet).alias("group")).join(labelled.select("id", "label", "n", "tokens", *prefixes), "id")
     links = stored(links.unionByName(_link_groups(left)))
     labels = connected_components(links, "a", "b")
 

@@ -24,9 +24,9 @@ from parcela.llm.store import stored
 from parcela.llm.words import Texts, slices
 
 MIN_BYTES = 200
-GRAM = 24
+GRAM = 48
 #: Text bytes sorted at once; ranks must fit into 24 bits.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Any two residues modulo 6 reach this cover by one common step of at most 5.
 PERIOD, COVER = 6, (0, 1, 3)
