@@ -28,6 +28,7 @@ PERCENT = 75
 ORDERS = 2
 #: Sets compared in one block; larger groups are dealt into pairs of blocks.
 BLOCK_SETS = 1000
+SINGLE_TRIES = 2
 
 _PIECES = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("hashes", pa.binary()), ("owners", pa.binary()),
                      ("ids", pa.binary()), ("sizes", pa.binary())])
@@ -182,19 +183,37 @@ def _link_groups(rows: DataFrame) -> DataFrame:
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(blocks, "a long, b long")
 
 
-def _open_pairs(sets: DataFrame) -> DataFrame:
-    """a, b: sets with different labels and similar sizes that share a first shingle under each order."""
+def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
+    labels = connected_components(links, "a", "b").withColumnRenamed("node", "id")
+    return sets.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
+
+
+def _open_posts(sets: DataFrame, attempt: int = 0) -> DataFrame:
+    """id, n, label, order, token, main: first shingles that sets of different labels share, and one set under each.
+
+    Most sets under a shingle have one label, so ``main`` mostly has that label.
+    """
     posts = sets.select("id", "n", "label", F.posexplode(F.array(*(F.col(f"prefix{k}") for k in range(ORDERS)))).alias("order", "first"))
     posts = posts.select("id", "n", "label", "order", F.explode("first").alias("token"))
-    # Most sets under a shingle have one label: the others are held against all, not all against all.
-    main = posts.groupBy("order", "token").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.min_by("label", F.xxhash64("id")).alias("main")
-    ).where("low < high").select("order", "token", "main")
-    open_ = posts.join(main, ["order", "token"])
-    minor = open_.where("label != main").select("order", "token", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "label")))
+    one = F.min_by(F.struct("id", "label"), F.xxhash64("id", F.lit(attempt)))
+    main = posts.groupBy("order", "token").agg(F.min("label").alias("low"), F.max("label").alias("high"), one.alias("main"))
+    return posts.join(main.where("low < high").select("order", "token", "main"), ["order", "token"])
+
+
+def _single_pairs(sets: DataFrame, attempt: int) -> DataFrame:
+    """a, b: for each set and order the other set that most of its open shingles name."""
+    minor = _open_posts(sets, attempt).where("label != main.label")
+    return minor.groupBy("id", "order").agg(F.mode("main.id").alias("b")).select(F.col("id").alias("a"), "b").distinct()
+
+
+def _open_pairs(sets: DataFrame) -> DataFrame:
+    """a, b: sets with different labels and similar sizes that share a first shingle under each order."""
+    open_ = _open_posts(sets)
+    # Sets of the main label are held against the others, not against each other.
+    minor = open_.where("label != main.label").select("order", "token", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "label")))
     met = open_.join(minor, ["order", "token"]).where(
         (F.col("label") != F.col("label_b"))
-        & ((F.col("label") == F.col("main")) | (F.col("id") < F.col("id_b")))
+        & ((F.col("label") == F.col("main.label")) | (F.col("id") < F.col("id_b")))
         & (100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b"))
     )
     pairs = met.groupBy(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).agg(F.bit_or(F.expr("shiftleft(1, `order`)")).alias("orders"))
@@ -227,8 +246,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.col("id").alias("label"), "id", "n", "tokens", *prefixes,
     )
     links = stored(_link_groups(near))
-    labels = connected_components(links, "a", "b")
-    labelled = distinct.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id"))
+    labelled = _labelled(distinct, links)
+    # A set left outside a large group is held against single members before it is held against all.
+    for attempt in range(SINGLE_TRIES):
+        tries = _single_pairs(labelled, attempt)
+        ends = tries.select(F.xxhash64("a", "b").alias("group"), F.explode(F.array("a", "b")).alias("id"))
+        links = stored(links.unionByName(_link_groups(ends.join(labelled.select("id", "label", "n", "tokens", *prefixes), "id"))))
+        labelled = _labelled(distinct, links)
 
     # What is left: sets of different components that share one of their first shingles under every order.
     pairs = stored(_open_pairs(labelled))
