@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcela.llm.bitmap import hash_bitmap, in_bitmap, rows_in_bitmap
 from parcela.llm.store import stored
-from parcela.llm.words import Texts, slices
+from parcela.llm.words import Texts, mix, slices
 
 MIN_BYTES = 200
 GRAM = 48
@@ -70,15 +70,17 @@ def _segments(docs: DataFrame, size: int, wanted: np.ndarray | None = None) -> D
             new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
             first = np.flatnonzero(new)
             n = np.diff(np.append(first, len(at)))
+            # The smallest hashes are alike in their first bits; mixed again, they spread.
+            bucket = mix(hashes[anchor[first]])
             if wanted is not None:
-                some = in_bitmap(wanted, hashes[anchor[first]])
-                first, n = first[some], n[some]
+                some = in_bitmap(wanted, bucket)
+                first, n, bucket = first[some], n[some], bucket[some]
             start, owner = at[first], owner[first]
             body = texts.hashes(sums, start, start + n + size - 1)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc"].take(pa.array(owner)),
-                    pa.array(hashes[anchor[first]].view(np.int64)),
+                    pa.array(bucket.view(np.int64)),
                     pa.array(body.view(np.int64)),
                     pa.array((start - texts.offsets[owner]).astype(np.int32)),
                     pa.array(n.astype(np.int32)),
