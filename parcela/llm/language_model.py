@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcela.llm.exchange import PIECES, bucket_count, hashes_of, owners_of, pack, rows_to_batch
+from parcela.llm.store import stored
 from parcela.llm.words import Texts, slices
 
 #: Words with a vector of their own, words that make a context class of their own, and classes of all other words.
@@ -185,9 +186,12 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     held = F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 1, F.lit(False))
     read = docs.select(F.col(key).cast("long").alias("id"), held.alias("held"), F.col(text).cast("binary").alias("text"))
     taught = read.where(~F.col("held")).select("text")
-    counts = count_words(taught).toPandas()
-    tokens, distinct = int(counts["tokens"].sum()), int(counts["words"].sum())
-    counts = counts[counts["word"].notna()].astype({"word": np.int64, "count": np.int64}).sort_values(["count", "word"], ascending=[False, True])
+    counted = stored(count_words(taught))
+    totals = counted.agg(F.sum("tokens"), F.sum("words")).first()
+    tokens, distinct = (int(n or 0) for n in totals)
+    # Without NULLs, so that pandas keeps the hashes as whole numbers.
+    counts = counted.where(F.col("word").isNotNull()).select("word", "count").toPandas()
+    counts = counts.sort_values(["count", "word"], ascending=[False, True])
     words, often = counts["word"].to_numpy(np.int64).view(np.uint64), counts["count"].to_numpy(np.int64)
     outputs, near = np.sort(words[:OUTPUTS]), np.sort(words[:CONTEXT_WORDS])
     rest = np.log10(max(tokens - int(often[:OUTPUTS].sum()), 0) + 0.5 * (max(distinct - OUTPUTS, 0) + 1))
