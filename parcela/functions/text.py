@@ -14,11 +14,11 @@ WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 # A decimal numeral: optional sign, digits, optional point and fraction,
 # optional exponent, surrounded by optional white space.  ASCII digits only.
 _NUMERAL = (
-    f"^{WHITESPACE}*([+-]?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?){WHITESPACE}*$"
+    f"\\A{WHITESPACE}*([+-]?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?){WHITESPACE}*\\z"
 )
 # A floating-point reading for coordinates (also accepts '.5' and '5.').
 _FLOAT = (
-    f"^{WHITESPACE}*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITESPACE}*$"
+    f"\\A{WHITESPACE}*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITESPACE}*\\z"
 )
 
 

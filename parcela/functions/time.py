@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time: date, 'T' or space, time with optional fraction,
 # optional 'Z' or numeric offset.
 _ISO_DATETIME = (
-    "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?"
-    "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?"
+    "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\\z"
 )
 
 

@@ -9,6 +9,7 @@ numbers per offer type between rounds.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -61,7 +62,8 @@ def sigma_clip_bands(rows: DataFrame, offer: str = "offer_type", ratio: str = "r
                 done[o] = (rounds[o], 0, None, None)
                 continue
             rounds[o] += 1
-            conds[o].append((cur.m, k * cur.s))
+            # Equal ratios have no spread; their mean can still be off by a rounding error.
+            conds[o].append((cur.m, math.inf if cur.lo == cur.hi else k * cur.s))
         nxt = stats()
         for o in offers:
             if o in done:

@@ -52,7 +52,7 @@ def nearest_centres(points: DataFrame, centres: DataFrame, cell_deg: float = 0.2
                  .select("*", F.explode(F.sequence(F.lit(-r), F.lit(r))).alias("dj")))
         joined = probe.join(cen, (F.col("pi") + F.col("di") == F.col("ci")) & (F.col("pj") + F.col("dj") == F.col("cj")))
         joined = joined.withColumn("d", great_circle_km(F.col("lat"), F.col("lon"), F.col("clat"), F.col("clon"), radius))
-        best = joined.groupBy("pid").agg(F.min(F.struct("d", "cid", *payload)).alias("b"))
+        best = joined.groupBy(F.col("pid").alias("best_pid")).agg(F.min(F.struct("d", "cid", *payload)).alias("b"))
 
         def to_meridian(edge_deg):
             return F.asin(F.least(F.lit(1.0), F.abs(F.sin(F.radians(F.col("lon") - edge_deg))) * F.cos(phi)))
@@ -65,7 +65,7 @@ def nearest_centres(points: DataFrame, centres: DataFrame, cell_deg: float = 0.2
         )
         covers_all = ((F.col("pi") - r <= lo_i) & (F.col("pi") + r >= hi_i)
                       & (F.col("pj") - r <= lo_j) & (F.col("pj") + r >= hi_j))
-        scored = pts.join(best, "pid", "left")
+        scored = pts.join(best, F.col("pid").eqNullSafe(F.col("best_pid")), "left").drop("best_pid")
         # Strictly inside the safe radius: a centre beyond the block at the same
         # distance could otherwise win the tie on its smaller id.
         done = covers_all | (F.col("b").isNotNull() & (F.col("b.d") < safe))

@@ -61,5 +61,5 @@ def upsert_latest(state: DataFrame, batch: DataFrame, rules: Rules = DEFAULT_RUL
     return rows.groupBy("id").agg(
         F.min_by(F.struct(*[c for c in LISTING_COLUMNS if c != "id"]), key).alias("__row"),
         F.min("first_ingested_at").alias("first_ingested_at"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("run_ids")))).alias("run_ids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("run_ids")))).alias("run_ids"),
     ).select("id", "__row.*", "first_ingested_at", "run_ids")

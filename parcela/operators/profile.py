@@ -6,6 +6,8 @@ then a tiny final stage), never a per-column scan.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -186,9 +188,14 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Dat
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def sample_percent(df: DataFrame, percent: float, seed: int | None = None) -> DataFrame:
-    """Each row kept independently with probability ``percent`` / 100."""
-    return df.sample(withReplacement=False, fraction=percent / 100, seed=seed)
+def sample_percent(df: DataFrame, percent: float, seed: int | None = None, key: str = "id") -> DataFrame:
+    """Each key's rows kept with probability ``percent`` / 100.
+
+    The choice follows from a hash of key and seed, so the same seed gives the
+    same rows however the input is partitioned; without a seed it is random."""
+    seed = random.getrandbits(62) if seed is None else seed
+    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed).cast("long")), 11) / F.lit(float(1 << 53))
+    return df.where(draw < percent / 100)
 
 
 def suspicious_district_values(df: DataFrame, column: str = "data_district", limit: int = 20,

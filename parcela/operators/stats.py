@@ -86,7 +86,7 @@ def group_price_stats(df: DataFrame, keys: list[str], value: str,
             F.max(F.when(hit1, F.col("__v"))).alias("__m1"),
             F.max(F.when(hit2, F.col("__v"))).alias("__m2"),
         )
-        .select(*keys, ((F.col("__m1") + F.col("__m2")) / 2).cast("double").alias(median))
+        .select(*keys, ((F.col("__m1") + F.col("__m2")).cast("double") / 2).alias(median))
     )
     out = stats.drop("__br", "__n")
     # Every group with at least one value has a median row; keep all-NULL groups.

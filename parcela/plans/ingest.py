@@ -66,34 +66,36 @@ def quarantined_listings(spark: SparkSession, data_dir: str, warehouse: str | No
     return quarantine_table(store)
 
 
-def run_order(listings: DataFrame, runs: DataFrame) -> list[str | None]:
-    """Run ids of the listing rows, by run start then run id (unknown runs last)."""
+def run_order(listings: DataFrame, runs: DataFrame) -> list[tuple[str | None, str]]:
+    """Run ids of the listing rows, by run start then run id (unknown runs last).
+
+    With each comes a mark of its rows: it changes when rows arrive late."""
     starts = runs.groupBy("run_id").agg(F.min("started_at").alias("started_at"))
-    present = listings.select("run_id").distinct().join(starts, "run_id", "left")
+    row = F.xxhash64(*listings.columns)
+    marks = listings.groupBy("run_id").agg(F.count("*").alias("rows"), F.bit_xor(row).alias("hash"))
+    present = marks.join(starts, "run_id", "left")
     ordered = present.orderBy(F.col("started_at").asc_nulls_last(), F.col("run_id").asc_nulls_last())
-    return [r.run_id for r in ordered.collect()]
-
-
-def _batch(listings: DataFrame, run_id: str | None) -> DataFrame:
-    return listings.where(F.col("run_id").isNull() if run_id is None else F.col("run_id") == run_id)
+    return [(r.run_id, f"{r.rows}-{r.hash}") for r in ordered.collect()]
 
 
 def _fold_runs(spark: SparkSession, listings: DataFrame, runs: DataFrame, warehouse: str, table: str,
                empty_schema: T.StructType, fold, stop_after_runs: int | None = None) -> DataFrame:
-    """Fold each run's rows into ``table`` in run order, recording each merged
-    run; a restart skips recorded runs and continues from the last state."""
+    """Fold the rows of new runs, and of runs that got more rows, into ``table``.
+
+    Folding a row again changes nothing, so a run with late rows is folded
+    whole, and all pending runs are folded in one pass.  ``stop_after_runs``
+    leaves the runs after the first few pending ones for the next call."""
     store = TableStore(spark, warehouse)
     done = set(store.parts(f"{table}_merged_runs"))
-    merged = 0
-    for run_id in run_order(listings, runs):
-        if run_id in done:
-            continue
+    pending = {json.dumps(run): run[0] for run in run_order(listings, runs) if json.dumps(run) not in done}
+    pending = dict(list(pending.items())[:stop_after_runs])
+    if pending:
         state = store.read(table) if store.latest(table, reload_on_miss=False) else spark.createDataFrame([], empty_schema)
-        store.write(fold(state, _batch(listings, run_id)), table, fingerprint=json.dumps(run_id))
-        store.record(f"{table}_merged_runs", run_id)
-        merged += 1
-        if stop_after_runs is not None and merged >= stop_after_runs:
-            break
+        named = [run for run in pending.values() if run is not None]
+        chosen = F.coalesce(F.col("run_id").isin(named), F.lit(None in pending.values()))
+        store.write(fold(state, listings.where(chosen)), table)
+        for mark in pending:
+            store.record(f"{table}_merged_runs", mark)
     if store.latest(table) is None:
         return spark.createDataFrame([], empty_schema)
     return store.read(table)

@@ -62,8 +62,8 @@ class StopRequested(RuntimeError):
     """Raised by ``run_staged_cleaning(stop_after=...)`` to simulate a stop."""
 
 
-def _fingerprint(source: str, rules: Rules) -> str:
-    return hashlib.sha256(f"{source}|{rules!r}".encode()).hexdigest()[:16]
+def _fingerprint(source: str, files: list[str], run: int, rules: Rules) -> str:
+    return hashlib.sha256(f"{source}|{sorted(files)}|{run}|{rules!r}".encode()).hexdigest()[:16]
 
 
 def run_staged_cleaning(spark: SparkSession, source: str, warehouse: str, rules: Rules = DEFAULT_RULES,
@@ -71,13 +71,16 @@ def run_staged_cleaning(spark: SparkSession, source: str, warehouse: str, rules:
     """Run the staged cleaning and publish every stage into ``warehouse``.
 
     Each stage reads the committed table of the stage before, so a restart
-    reuses finished stages (same input and rules) and rewrites the rest whole;
+    after a stop reuses finished stages (same files and rules) and writes the
+    rest; a call after a finished run replaces every table;
     a table write that dies midway is never visible.  After each written stage
     its row and distinct-id counts are recorded in the ``stage_counts`` table.
     Returns the committed offer summary."""
     store = TableStore(spark, warehouse)
-    fp = _fingerprint(source, rules)
-    prev = ops.residential(inputs.listings(spark, source), rules)
+    listings = inputs.listings(spark, source)
+    run = len(store.parts("finished_runs"))
+    fp = _fingerprint(source, listings.inputFiles(), run, rules)
+    prev = ops.residential(listings, rules)
     counts = []
     for name in PUBLISHED:
         if store.is_complete(name, fp):
@@ -96,6 +99,7 @@ def run_staged_cleaning(spark: SparkSession, source: str, warehouse: str, rules:
     for c in counts[1:]:
         report = report.unionByName(c)
     store.write(report, "stage_counts", fp)
+    store.record("finished_runs", str(run))
     return prev
 
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcela.functions import utc_date
 from parcela.operators import ingest as ops
@@ -47,5 +48,5 @@ def stored_raw(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def stored_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
     path = os.path.join(warehouse, "quarantine")
-    schema = LISTINGS_SCHEMA.add("reason", "string")
+    schema = T.StructType([*LISTINGS_SCHEMA.fields, T.StructField("reason", T.StringType())])
     return spark.read.schema(schema).parquet(path).select(*LISTING_COLUMNS, ops.REASON)

@@ -46,7 +46,7 @@ def stream_offer_price_summary(spark: SparkSession, landing_dir: str, warehouse:
     ratio = price_per_m2("data_priceTotal", "data_livingArea")
     counted = clean.geoarea_pred(rules) & clean.logical_pred(rules) & clean.band_pred(ratio=ratio, rules=rules)
     group = F.when(counted, F.col("data_offerType"))
-    micros = (ratio * F.lit(1_000_000)).cast("long")
+    micros = F.when(counted, (ratio * F.lit(1_000_000)).cast("long")).otherwise(F.lit(0))
     store = deltas.run_delta_stream(spark, deltas.delta_stream(stream, group, [F.lit(1), micros], rules), warehouse, 2)
     sums = deltas.totals(spark, store, 2).where(F.col("v0") > 0)
     return sums.select(
