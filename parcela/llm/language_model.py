@@ -29,7 +29,7 @@ OUTPUTS, CONTEXT_WORDS, ENDINGS, FAR_ENDINGS = 2047, 40, 23, 15
 NEAR, FAR = CONTEXT_WORDS + ENDINGS + 1, FAR_ENDINGS + 1
 #: Words whose counts are sent to every task; the others' counts are exchanged.
 COMMON_WORDS = 1 << 16
-DIMENSIONS, STEPS, RATE, NOISE = 24, 300, 0.05, 10
+DIMENSIONS, STEPS, RATE, NOISE, PRIOR = 24, 300, 0.05, 10, 10
 END = np.uint64(0x656E640000000000)
 
 _PIECES = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("hashes", pa.binary()), ("owners", pa.binary()), ("head", pa.binary())])
@@ -160,7 +160,9 @@ def train(counts: np.ndarray, seed: int = 0) -> np.ndarray:
         gradients = [np.zeros_like(one), np.zeros_like(two), slope.T @ context, slope.sum(0)]
         np.add.at(gradients[0], near, back)
         np.add.at(gradients[1], far, back)
-        for p, g, m in zip(parts, gradients, moments):
+        for p, g, m, middle in zip(parts, gradients, moments, (0, 0, 0, np.log(unigram))):
+            # A normal prior, which weighs less the more text there is.
+            g = g - PRIOR / total * (p - middle)
             m[0] += 0.1 * (g - m[0])
             m[1] += 0.01 * (g * g - m[1])
             p += RATE * (1 - step / (STEPS + 1)) * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)

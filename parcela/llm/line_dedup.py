@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcela.llm.bitmap import hash_bitmap, in_bitmap
+from parcela.llm.bitmap import hash_bitmap, in_bitmap, rows_in_bitmap
 from parcela.llm.store import stored
 from parcela.llm.words import Texts, mix, powers, slices
 
@@ -142,8 +142,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     likely = stored(halves.join(shared, "half", "left_semi").select("hash").distinct())
 
-    known = likely.join(distinct.select("hash", "first"), "hash")
-    variants = _variants(docs, hash_bitmap(likely, "hash")).distinct().join(known, "hash")
+    known = stored(likely.join(distinct.select("hash", "first"), "hash"))
+    variants = stored(_variants(docs, hash_bitmap(likely, "hash")).distinct().join(known, "hash"))
     entry = F.struct("first", "hash")
     earliest = variants.groupBy("key").agg(
         F.min(F.when(F.col("whole"), entry)).alias("whole_line"), F.min(F.when(~F.col("whole"), entry)).alias("cut_line"), F.count("*").alias("n")
@@ -152,7 +152,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # lines at a plain key may be two words apart, which the check below finds.
     met = variants.join(earliest, "key").select("hash", "first", F.explode(F.array("whole_line", "cut_line")).alias("other"))
     pairs = met.where(F.col("other.first") < F.col("first")).select("hash", F.col("other.hash").alias("earlier"), F.col("other.first").alias("first")).distinct()
-    near = _verified(pairs, docs, known)
+    near = stored(_verified(stored(pairs), docs, known))
     cutoff = distinct.join(near.groupBy("hash").agg(F.min("first").alias("near")), "hash", "left").where("copies > 1 or near is not null")
     cutoff = cutoff.select("hash", F.least("first", "near").alias("kept"))
     return lines.select("doc", "line", "hash").join(cutoff, "hash").where(F.col("kept") < place).select("doc", "line")
@@ -162,7 +162,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs whose lines are one word apart, checked on the lines' texts."""
     hashes = pairs.select("hash").union(pairs.select("earlier")).distinct()
     places = known.join(hashes, "hash", "left_semi").select("hash", "first.*")
-    texts = docs.join(places.groupBy("doc").agg(F.collect_list(F.struct("line", "hash")).alias("wanted")), "doc")
+    wanted = stored(places.groupBy("doc").agg(F.collect_list(F.struct("line", "hash")).alias("wanted")).withColumn("at", F.xxhash64("doc")))
+    sources = rows_in_bitmap(docs.withColumn("at", F.xxhash64("doc")), "at", hash_bitmap(wanted, "at")).drop("at")
+    texts = sources.join(wanted, "doc")
     rows = F.split(F.col("text").cast("string"), "\n", -1)
     cut = texts.select(F.inline(F.transform("wanted", lambda w: F.struct(w["hash"].alias("hash"), F.get(rows, w["line"]).alias("words")))))
     cut = cut.dropDuplicates(["hash"])
