@@ -206,18 +206,21 @@ def _single_pairs(sets: DataFrame, attempt: int) -> DataFrame:
     return minor.groupBy("id", "order").agg(F.mode("main.id").alias("b")).select(F.col("id").alias("a"), "b").distinct()
 
 
-def _open_pairs(sets: DataFrame) -> DataFrame:
-    """a, b: sets with different labels and similar sizes that share a first shingle under each order."""
-    open_ = _open_posts(sets)
-    # Sets of the main label are held against the others, not against each other.
-    minor = open_.where("label != main.label").select("order", "token", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "label")))
-    met = open_.join(minor, ["order", "token"]).where(
-        (F.col("label") != F.col("label_b"))
-        & ((F.col("label") == F.col("main.label")) | (F.col("id") < F.col("id_b")))
-        & (100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b"))
-    )
-    pairs = met.groupBy(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).agg(F.bit_or(F.expr("shiftleft(1, `order`)")).alias("orders"))
-    return pairs.where(F.col("orders") == (1 << ORDERS) - 1).select("a", "b")
+def _blocks(sets: DataFrame) -> DataFrame:
+    """id, block: the sets that may be similar to one of another label; two sets that may be so share their block.
+
+    Such sets share an open first shingle under every order.  Under one order,
+    chains of open shingles connect sets to components; a block holds the sets
+    that are in the same component under each order.  This takes a row for each
+    set and shingle, where listing candidates would take one for each pair.
+    """
+    # Two nodes of equal hash would only make a block larger.
+    node = lambda id_: F.xxhash64("order", id_)
+    ties = stored(_open_posts(sets).select("id", "order", node("id").alias("node"), node("main.id").alias("main")).distinct())
+    components = connected_components(ties, "node", "main")
+    placed = ties.select("id", "order", "node").distinct().join(components, "node")
+    places = placed.groupBy("id").agg(F.array_sort(F.collect_list("component")).alias("places"))
+    return places.where(F.size("places") == ORDERS).select("id", F.xxhash64("places").alias("block"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -254,13 +257,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         links = stored(links.unionByName(_link_groups(ends.join(labelled.select("id", "label", "n", "tokens", *prefixes), "id"))))
         labelled = _labelled(distinct, links)
 
-    # What is left: sets of different components that share one of their first shingles under every order.
-    pairs = stored(_open_pairs(labelled))
-    blocks = connected_components(pairs, "a", "b")
-    sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
+    # What is left: sets of different labels that share one of their first shingles under every order.
+    blocks = stored(_blocks(labelled).join(labelled.select("id", "label"), "id"))
+    sizes = blocks.groupBy("block").agg(
+        F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"), F.min("label").alias("low"), F.max("label").alias("high")
+    )
     own = F.pmod(F.xxhash64("id"), "parts").cast("int")
     meet = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64("block", F.least(own, other), F.greatest(own, other)))
-    dealt = blocks.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("block"), "parts")
+    dealt = blocks.join(sizes.where("low < high"), "block").select("id", "block", "parts")
     left = dealt.select("id", F.explode(meet).alias("group")).join(labelled.select("id", "label", "n", "tokens", *prefixes), "id")
     links = stored(links.unionByName(_link_groups(left)))
     labels = connected_components(links, "a", "b")
