@@ -39,6 +39,10 @@ def closest_keys(unknown: DataFrame, known: DataFrame, max_distance: int = 2) ->
     Returns district_key, matched_key, distance."""
     u = unknown.select(F.col("key").alias("district_key")).distinct()
     k = known.select(F.col("key").alias("matched_key")).distinct()
+    # Other texts have no partner, and long ones would have very many variants.
+    size = F.length("matched_key")
+    sizes = k.select(F.explode(F.sequence(size - max_distance, size + max_distance)).alias("size")).distinct()
+    u = u.join(sizes, F.length("district_key") == F.col("size"), "left_semi")
     uv = u.select("district_key", F.explode(deletion_variants(F.col("district_key"), max_distance)).alias("v"))
     kv = k.select("matched_key", F.explode(deletion_variants(F.col("matched_key"), max_distance)).alias("v"))
     pairs = uv.join(kv, "v").select("district_key", "matched_key").distinct()

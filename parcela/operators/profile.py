@@ -7,8 +7,9 @@ then a tiny final stage), never a per-column scan.
 from __future__ import annotations
 
 import random
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcela.functions import in_box, is_missing, number, percent_2dp, read_float
@@ -23,60 +24,65 @@ MISSING_REPORT_COLUMNS = (
 )
 
 
-def bucket_counts(df: DataFrame, buckets: list[tuple[str, Column]], otherwise: str) -> DataFrame:
-    """Row count per bucket; the first matching condition wins.  Empty buckets
-    give no row.  Largest count first, ties by label."""
-    label = None
-    for name, cond in buckets:
-        cond = F.coalesce(cond, F.lit(False))
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    label = label.otherwise(F.lit(otherwise))
-    return (
-        df.groupBy(label.alias("category"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("category").asc())
-    )
+@dataclass(frozen=True)
+class Buckets:
+    """Conditions that sort rows into named buckets; the first that holds wins."""
 
+    conditions: dict[str, Column]
+    otherwise: str
 
-def area_profile(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    def label(self) -> Column:
+        out = F.lit(self.otherwise)
+        for name, condition in reversed(self.conditions.items()):
+            out = F.when(condition, F.lit(name)).otherwise(out)
+        return out
+
+    def counts(self, df: DataFrame) -> DataFrame:
+        """Row count per bucket.  Empty buckets give no row.  Largest count first, ties by label."""
+        return (
+            df.groupBy(self.label().alias("category"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.col("n").desc(), F.col("category").asc())
+        )
+
+
+def quality_buckets(rules: Rules = DEFAULT_RULES) -> dict[str, Buckets]:
+    """The buckets of each quality check.  A coordinate is 'missing' only when
+    it is NULL; blank text is out of range."""
     area = number("data_livingArea")
-    return bucket_counts(
-        df,
-        [
-            ("missing", is_missing("data_livingArea", rules)),
-            ("suspiciously_small", area <= rules.area_low),
-            ("suspiciously_large", area > rules.area_high),
-        ],
-        "ok",
-    )
+    lat, lon = F.col("data_gpsCoord_lat"), F.col("data_gpsCoord_lon")
+    return {
+        "area": Buckets({
+            "missing": is_missing("data_livingArea", rules),
+            "suspiciously_small": area <= rules.area_low,
+            "suspiciously_large": area > rules.area_high,
+        }, "ok"),
+        "price": Buckets({
+            "missing": is_missing("data_priceTotal", rules),
+            "invalid_zero_or_neg": number("data_priceTotal") <= 0,
+        }, "ok"),
+        "district": Buckets({"missing": is_missing("data_district", rules)}, "ok"),
+        "gps": Buckets({
+            "missing": lat.isNull() | lon.isNull(),
+            "valid_cz_range": in_box(read_float(lat), read_float(lon), rules),
+        }, "out_of_range"),
+    }
+
+
+def area_profile(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality_buckets(rules)["area"].counts(df)
 
 
 def price_profile(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return bucket_counts(
-        df,
-        [
-            ("missing", is_missing("data_priceTotal", rules)),
-            ("invalid_zero_or_neg", number("data_priceTotal") <= 0),
-        ],
-        "ok",
-    )
+    return quality_buckets(rules)["price"].counts(df)
 
 
 def district_profile(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return bucket_counts(df, [("missing", is_missing("data_district", rules))], "ok")
+    return quality_buckets(rules)["district"].counts(df)
 
 
 def gps_profile(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """'missing' here means a NULL coordinate only; blank text is out of range."""
-    lat, lon = F.col("data_gpsCoord_lat"), F.col("data_gpsCoord_lon")
-    return bucket_counts(
-        df,
-        [
-            ("missing", lat.isNull() | lon.isNull()),
-            ("valid_cz_range", in_box(read_float(lat), read_float(lon), rules)),
-        ],
-        "out_of_range",
-    )
+    return quality_buckets(rules)["gps"].counts(df)
 
 
 def missing_report(df: DataFrame, columns: tuple[str, ...] = MISSING_REPORT_COLUMNS,
@@ -111,27 +117,25 @@ def quality_audit(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Missing counts and the four bucket profiles in one long table, with the
     input row count and each count's share of it.
 
-    Every bucket profile partitions its input, so a check's counts sum to the
-    row total; the missing rows carry the total from their own aggregate."""
-    parts = [
-        missing_report(df, rules=rules).select(
-            F.lit("missing").alias("check"), F.col("column_name").alias("category"),
-            F.col("nulls").alias("n"), F.col("total"),
-        )
-    ]
-    by_check = Window.partitionBy("check")
-    for check, fn in (("area", area_profile), ("price", price_profile),
-                      ("district", district_profile), ("gps", gps_profile)):
-        parts.append(
-            fn(df, rules).select(F.lit(check).alias("check"), "category", "n")
-            .withColumn("total", F.sum("n").over(by_check))
-        )
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    All counts come from one aggregate over the input.  Empty buckets give no
+    row; each column has its missing row even on empty input, with a NULL count."""
+    checks = quality_buckets(rules)
+    labelled = df.select(
+        *[is_missing(c, rules).cast("int").alias(f"missing_{c}") for c in MISSING_REPORT_COLUMNS],
+        *[buckets.label().alias(check) for check, buckets in checks.items()],
+    )
+    counts = [("missing", c, F.sum(F.coalesce(f"missing_{c}", F.lit(0)))) for c in MISSING_REPORT_COLUMNS]
+    for check, buckets in checks.items():
+        counts += [(check, name, F.count_if(F.col(check) == name)) for name in (*buckets.conditions, buckets.otherwise)]
+    wide = labelled.agg(F.count(F.lit(1)).alias("total"), *[n.alias(f"n{i}") for i, (_, _, n) in enumerate(counts)])
+    rows = F.array(*[
+        F.struct(F.lit(check).alias("check"), F.lit(category).alias("category"), F.col(f"n{i}").alias("n"))
+        for i, (check, category, _) in enumerate(counts)
+    ])
+    long = wide.select("total", F.explode(rows).alias("r")).where((F.col("r.check") == "missing") | (F.col("r.n") > 0))
     return long.select(
-        "check", "category", "n", "total",
-        F.when(F.col("total") > 0, F.col("n") / F.col("total")).alias("share"),
+        "r.check", "r.category", "r.n", "total",
+        F.when(F.col("total") > 0, F.col("r.n") / F.col("total")).alias("share"),
     )
 
 

@@ -32,15 +32,17 @@ def ingest_runs(spark: SparkSession, listings: DataFrame, runs: DataFrame, wareh
     """Validate rows, append accepted ones to ``raw`` (partitioned by UTC load
     date and run) and refused ones with their reason to ``quarantine``.
 
-    Loading a run again replaces that run's rows in both tables."""
+    Loading a run again replaces that run's rows in both tables, also where it
+    has none left."""
     store = TableStore(spark, warehouse)
+    loaded = [row.run_id for row in listings.select("run_id").distinct().collect()]
     checked = ops.validate(listings, runs)
     accepted = checked.where(F.col(ops.REASON).isNull()).select(
         *LISTING_COLUMNS, utc_date("ingested_at").alias("load_date")
     )
-    store.write_parts(accepted, "raw", part_col="run_id", partition_by=("load_date",))
+    store.write_parts(accepted, "raw", part_col="run_id", partition_by=("load_date",), replaces=loaded)
     refused = checked.where(F.col(ops.REASON).isNotNull()).select(*LISTING_COLUMNS, ops.REASON)
-    store.write_parts(refused, "quarantine", part_col="run_id")
+    store.write_parts(refused, "quarantine", part_col="run_id", replaces=loaded)
     return store
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ _COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+#: Names the folders of a table's parts.
+_PART_FOLDER = "stored_part"
+
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A new folder under the session's ``spark.checkpoint.dir``.
@@ -130,18 +134,23 @@ class TableStore:
         return sorted({r[5] for r in self._load() if r[0] == table}, key=lambda p: (p is None, p or ""))
 
     def write_parts(self, df: DataFrame, table: str, part_col: str, partition_by: tuple[str, ...] = (),
-                    fingerprint: str = "") -> list[str | None]:
+                    fingerprint: str = "", replaces: Iterable[str | None] = ()) -> list[str | None]:
         """Write ``df`` as one new version and commit it for every distinct value
-        of ``part_col`` it holds.  Readers then take each part from its newest
-        version, so writing a part again replaces it whole; nothing is deleted.
-        Returns the parts written."""
+        of ``part_col`` it holds, and for those in ``replaces``, which may have
+        no rows now.  Readers then take each part from its newest version, so
+        writing a part again replaces it whole; nothing is deleted.
+        Returns the parts committed."""
         version = _version()
         path = self.version_path(table, version)
-        df.write.mode("errorifexists").partitionBy(*partition_by, part_col).parquet(path)
+        # A folder name cannot tell empty text from NULL, so the files keep the value too.
+        folders = (*partition_by, _PART_FOLDER)
+        placed = df.withColumn(_PART_FOLDER, F.col(part_col)).hint("rebalance", *folders)
+        placed.write.mode("errorifexists").partitionBy(*folders).parquet(path)
         written = self.spark.read.schema(df.schema).parquet(path)
-        counts = written.groupBy(part_col).count().collect()
-        self._commit([(table, version, fingerprint, r["count"], _now(), r[part_col]) for r in counts])
-        return [r[part_col] for r in counts]
+        counts = dict.fromkeys(replaces, 0) | {r[part_col]: r["count"] for r in written.groupBy(part_col).count().collect()}
+        if counts:
+            self._commit([(table, version, fingerprint, n, _now(), part) for part, n in counts.items()])
+        return list(counts)
 
     def read_parts(self, table: str, schema: T.StructType, part_col: str, after: str | None = None) -> DataFrame:
         """Every committed part of ``table``, each from its newest version;
@@ -154,14 +163,18 @@ class TableStore:
                 newest[r[5]] = r
         by_version: dict[str, list] = {}
         for part, r in newest.items():
+            if r[3] == 0:
+                continue
             by_version.setdefault(r[1], []).append(part)
         frames = []
         for version, parts in sorted(by_version.items()):
-            df = self.spark.read.schema(schema).parquet(self.version_path(table, version))
-            keep = F.col(part_col).isin([p for p in parts if p is not None])
-            if any(p is None for p in parts):
-                keep = keep | F.col(part_col).isNull()
-            frames.append(df.where(keep))
+            stored = T.StructType([*schema.fields, T.StructField(_PART_FOLDER, T.StringType())])
+            df = self.spark.read.schema(stored).parquet(self.version_path(table, version))
+            named = [p for p in parts if p is not None]
+            keep = F.col(part_col).isin(named) & (F.col(_PART_FOLDER).isin(named) | F.col(_PART_FOLDER).isNull())
+            if None in parts:
+                keep = keep | (F.col(part_col).isNull() & F.col(_PART_FOLDER).isNull())
+            frames.append(df.where(keep).drop(_PART_FOLDER))
         if not frames:
             return self.spark.createDataFrame([], schema)
         out = frames[0]

@@ -59,3 +59,24 @@ def test_upsert_latest_matches_sql_and_is_order_free(spark, odd, scratch):
     key = lambda df: sorted(map(tuple, df.select(*DECIDED, "first_ingested_at", F.size("run_ids")).collect()), key=str)
     assert key(step) == key(one)
     assert latest_state_rows(listings).count() == listings.count()
+
+
+def test_a_run_moves_between_the_tables_when_its_verdict_changes(spark, odd, scratch):
+    listings, runs = inputs.listings(spark, odd), inputs.scrape_runs(spark, odd)
+    one = ingest.ops.validate(listings, runs).where(F.col(ingest.ops.REASON).isNull()).first().run_id
+    rows, others = listings.where(F.col("run_id") == one), runs.where(F.col("run_id") != one)
+    held = lambda table: table.where(F.col("run_id") == one).count()
+    accepted = ingest.ops.validate(rows, runs).where(F.col(ingest.ops.REASON).isNull()).count()
+    for known, in_raw in ((others, 0), (runs, accepted), (others, 0)):
+        store = ingest.ingest_runs(spark, rows, known, scratch)
+        assert held(ingest.raw_table(store)) == in_raw
+        assert held(ingest.quarantine_table(store)) == rows.count() - in_raw
+
+
+def test_an_empty_run_id_is_stored_as_it_came(spark, odd, scratch):
+    listings = inputs.listings(spark, odd).limit(6)
+    mixed = listings.withColumn("run_id", F.lit("")).unionByName(
+        listings.withColumn("run_id", F.lit(None).cast("string")))
+    store = ingest.ingest_runs(spark, mixed, inputs.scrape_runs(spark, odd), scratch)
+    counts = {r.run_id: r["count"] for r in ingest.quarantine_table(store).groupBy("run_id").count().collect()}
+    assert counts == {"": 6, None: 6}
