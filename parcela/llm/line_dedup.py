@@ -143,7 +143,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     likely = stored(halves.join(shared, "half", "left_semi").select("hash").distinct())
 
     known = stored(likely.join(distinct.select("hash", "first"), "hash"))
-    variants = stored(_variants(docs, hash_bitmap(likely, "hash")).distinct().join(known, "hash"))
+    variants = stored(_variants(docs, hash_bitmap(likely, "hash")))
+    # Most variants stand for one line only. These go before the others learn where their lines stand.
+    lines_of = variants.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    variants = variants.join(lines_of.where("low < high").select("key"), "key", "left_semi")
+    variants = stored(variants.distinct().join(known, "hash"))
     entry = F.struct("first", "hash")
     earliest = variants.groupBy("key").agg(
         F.min(F.when(F.col("whole"), entry)).alias("whole_line"), F.min(F.when(~F.col("whole"), entry)).alias("cut_line"), F.count("*").alias("n")
