@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcela.operators import history
+from parcela.operators import history, sightings
 from parcela.operators.clean import residential_pred
 from parcela.operators.sizing import broadcast_if_small
 from parcela.plans import inputs
@@ -63,3 +63,15 @@ def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_changes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Price changes of each listing between consecutive scrapes."""
     return history.price_changes(inputs.listings(spark, data_dir), rules)
+
+
+def run_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run the listings it saw but never delivered, or delivered unseen, to decide what to crawl again."""
+    return sightings.delivery_gaps(
+        inputs.run_items(spark, data_dir), inputs.listings(spark, data_dir), inputs.scrape_runs(spark, data_dir)
+    )
+
+
+def listing_relists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that vanish from a search for one or more runs and come back, with the gap and both prices."""
+    return sightings.relists(inputs.run_items(spark, data_dir), inputs.scrape_runs(spark, data_dir))

@@ -8,6 +8,7 @@ from parcela.sources.listings import (
     SchemaMismatch,
     check_schema,
     load_listings,
+    load_run_items,
     load_scrape_runs,
     load_territories,
     table_path,
@@ -23,6 +24,7 @@ __all__ = [
     "TableStore",
     "check_schema",
     "load_listings",
+    "load_run_items",
     "load_scrape_runs",
     "load_territories",
     "table_path",

@@ -1,4 +1,4 @@
-"""Readers for the three input tables.
+"""Readers for the input tables.
 
 Listings arrive as text exactly as scraped; nothing is parsed on read.  Each
 reader checks the declared columns and their types, lets unknown extra columns
@@ -55,6 +55,18 @@ SCRAPE_RUNS_SCHEMA = T.StructType(
 )
 
 
+RUN_ITEMS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("search_id", T.LongType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("item_id", T.StringType()),
+        T.StructField("listed_price", T.StringType()),
+        T.StructField("seen_at", T.TimestampType()),
+    ]
+)
+
+
 class SchemaMismatch(ValueError):
     """A declared column is absent or has another type."""
 
@@ -100,3 +112,8 @@ def load_territories(spark: SparkSession, source: str | DataFrame) -> DataFrame:
 def load_scrape_runs(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Scrape runs of the crawler; the schema is checked."""
     return check_schema(_read(spark, source), SCRAPE_RUNS_SCHEMA, "scrape_runs")
+
+
+def load_run_items(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """Items that runs saw on their search pages; the schema is checked."""
+    return check_schema(_read(spark, source), RUN_ITEMS_SCHEMA, "run_items")

@@ -13,7 +13,7 @@ import duckdb
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("listings", "territories", "scrape_runs"):
+    for name in ("listings", "territories", "scrape_runs", "run_items"):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

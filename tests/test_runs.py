@@ -13,6 +13,8 @@ CASES = [
     (runs.scrape_run_stats, runs_sql.SCRAPE_RUN_STATS_SQL),
     (runs.listing_lifetimes, runs_sql.LISTING_LIFETIMES_SQL),
     (runs.listing_price_changes, runs_sql.LISTING_PRICE_CHANGES_SQL),
+    (runs.run_delivery_gaps, runs_sql.RUN_DELIVERY_GAPS_SQL),
+    (runs.listing_relists, runs_sql.LISTING_RELISTS_SQL),
 ]
 
 
