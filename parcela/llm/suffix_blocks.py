@@ -6,7 +6,10 @@ stand.  Strings that start side by side mostly share one too and travel as one
 segment.  Segments that occur twice are repeated throughout and settle by
 counting.  Only buckets with differing segments need their suffixes sorted, one
 block of buckets at a time: by their first bytes, long ties by the ranks of a
-difference-cover sample that was sorted beforehand.
+difference-cover sample that was sorted beforehand.  A bucket too large for one
+block, such as that of a line which many texts hold in different surroundings,
+is not sorted: each of its strings is a segment of its own and settles by
+counting, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from parcela.llm.words import Texts, mix, slices
 
 MIN_BYTES = 200
 GRAM = 48
-#: Text bytes sorted at once; ranks must fit into 24 bits.
+#: Text bytes sorted at once.
 BLOCK_BYTES = 2 << 20
+#: Differing text of one bucket that is still sorted; with a block's other buckets, its ranks must fit into 24 bits.
+BUCKET_BYTES = 8 << 20
+RANKS = 1 << 24
 
 #: Any two residues modulo 6 reach this cover by one common step of at most 5.
 PERIOD, COVER = 6, (0, 1, 3)
@@ -44,10 +50,10 @@ def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _segments(docs: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
+def _segments(docs: DataFrame, size: int, wanted: np.ndarray | None = None, single: bool = False) -> DataFrame:
     """doc, bucket, body, at, n: runs of ``n`` strings from byte ``at`` on that share a bucket, and their text's hash.
 
-    With a bitmap of buckets, only those.
+    With a bitmap of buckets, only those.  ``single`` gives every string by itself.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +73,8 @@ def _segments(docs: DataFrame, size: int, wanted: np.ndarray | None = None) -> D
             if not len(at):
                 continue
             new = np.ones(len(at), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
+            if not single:
+                new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
             first = np.flatnonzero(new)
             n = np.diff(np.append(first, len(at)))
             # The smallest hashes are alike in their first bits; mixed again, they spread.
@@ -112,6 +119,8 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, size: int = MIN_BYTES)
 
     sample = np.arange(n)
     sample = sample[np.isin(sample % PERIOD, COVER)]
+    if len(sample) >= RANKS:
+        raise ValueError(f"{n} bytes are too many to sort at once")
     rank = np.zeros(n + PERIOD, np.uint64)
     rank[sample] = _dense(lead[sample])
     length = PERIOD
@@ -179,6 +188,13 @@ def _sort_blocks(segments: DataFrame, size: int) -> DataFrame:
     return dealt.mapInArrow(sort, "doc long, start long, end long")
 
 
+def _settled(segments: DataFrame, twice: DataFrame, size: int) -> DataFrame:
+    """doc, start, end: the bytes of those segments whose bucket and body are in ``twice``."""
+    return segments.join(twice, ["bucket", "body"], "left_semi").select(
+        "doc", F.col("at").cast("long").alias("start"), (F.col("at") + F.col("n") + F.lit(size - 1)).cast("long").alias("end")
+    )
+
+
 def repeated_ranges(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     """doc, start, end: byte ranges of ``docs`` (doc, text as binary) covered by strings that also start elsewhere.
 
@@ -189,16 +205,21 @@ def repeated_ranges(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     bodies = stored(
         segments.groupBy("bucket", "body").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "at", "n")).alias("one"))
     )
-    twice = bodies.where("copies > 1").select("bucket", "body")
-    settled = segments.join(twice, ["bucket", "body"], "left_semi").select(
-        "doc", F.col("at").cast("long").alias("start"), (F.col("at") + F.col("n") + F.lit(size - 1)).cast("long").alias("end")
-    )
-    mixed = bodies.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
-    open_ = stored(bodies.join(mixed, "bucket", "left_semi").select("bucket", "one.*"))
+    found = _settled(segments, bodies.where("copies > 1").select("bucket", "body"), size)
+    length = F.col("one.n") + F.lit(size - 1)
+    mixed = bodies.groupBy("bucket").agg(F.count("*").alias("kinds"), F.sum(length).alias("bytes")).where("kinds > 1")
+    mixed = mixed.select("bucket", (F.col("bytes") > BUCKET_BYTES).alias("large"))
+    open_ = stored(bodies.join(mixed, "bucket").select("bucket", "large", "one.*"))
+    large, sortable = open_.where("large"), open_.where("not large")
+    if not large.isEmpty():
+        holders = rows_in_bitmap(docs, "doc", hash_bitmap(large, "doc"))
+        strings = stored(_segments(holders, size, hash_bitmap(large, "bucket"), single=True))
+        twice = strings.groupBy("bucket", "body").count().where("count > 1").select("bucket", "body")
+        found = found.unionByName(_settled(strings, twice, size))
     part = F.substring("text", F.col("at") + 1, F.col("n") + F.lit(size - 1))
-    sources = rows_in_bitmap(docs, "doc", hash_bitmap(open_, "doc"))
-    texts = open_.join(sources, "doc").select("bucket", "doc", "at", "n", part.alias("text"))
-    return settled.unionByName(_sort_blocks(texts, size))
+    sources = rows_in_bitmap(docs, "doc", hash_bitmap(sortable, "doc"))
+    texts = sortable.join(sources, "doc").select("bucket", "doc", "at", "n", part.alias("text"))
+    return found.unionByName(_sort_blocks(texts, size))
 
 
 def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:

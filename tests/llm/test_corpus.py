@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parcela.llm import suffix_blocks
 from parcela.llm.chat_format import chat_digests, prefix_examples, read_back
 from parcela.llm.decontamination import contaminated, drop_contaminated
 from parcela.llm.language_model import score_texts
@@ -80,6 +81,38 @@ def test_repeated_passages(docs, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_repeated_passages_around_a_common_line(spark, monkeypatch):
+    """Texts that share a line too short to be repeated, some of them with its surroundings; the line's bucket is too large to sort."""
+    rng = random.Random(6)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line = prose(150)
+    texts = [prose(180) + line + prose(180) for _ in range(60)]
+    texts += [prose(40) + t[130:390] + prose(90) for t in texts[:5]]
+    count = collections.Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    expected = {}
+    for k, t in enumerate(texts):
+        gone = {j for i in range(len(t) - 199) if count[t[i : i + 200]] > 1 for j in range(i, i + 200)}
+        expected[k] = "".join(c for j, c in enumerate(t) if j not in gone).encode()
+    largest = []
+    sort = suffix_blocks._sort_blocks
+
+    def watched(segments, size):
+        largest.append(segments.groupBy("bucket").agg(F.sum(F.length("text")).alias("n")).agg(F.max("n")).first()[0] or 0)
+        return sort(segments, size)
+
+    monkeypatch.setattr(suffix_blocks, "_sort_blocks", watched)
+    monkeypatch.setattr(suffix_blocks, "BUCKET_BYTES", 4000)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(rows).collect()} == expected
+    assert largest[0] <= 4000
+
+
+def test_too_much_to_sort_is_refused(monkeypatch):
+    monkeypatch.setattr(suffix_blocks, "RANKS", 100)
+    with pytest.raises(ValueError):
+        repeated_starts(np.zeros(300, np.uint8), np.arange(100))
+
+
 def test_similar_groups(docs, empty):
     sets = {}
     for i, text in _texts():
