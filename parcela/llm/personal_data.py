@@ -26,12 +26,12 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-#: Looser candidates: kind, pattern, and a character that every match holds.
+#: Looser candidates: kind, pattern, and text that every match holds, if there is one.
 LOOSE = (
     ("email", r"[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:[(\[]dot[)\]]|\.)\x20?[A-Za-z0-9-]++)++", "at"),
     ("phone", r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])", "-"),
     ("id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-"),
-    ("secret", r"(?<=[\"'])[A-Za-z0-9_/+=-]{16,}(?=[\"'])", "="),
+    ("secret", r"(?<=[\"'])[A-Za-z0-9_/+=-]{16,}(?=[\"'])", None),
 )
 KINDS = ("email", "ip", "card", "phone", "id", "secret")
 

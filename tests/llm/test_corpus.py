@@ -228,3 +228,14 @@ def test_personal_spans(spark, empty):
     assert got == {1: [("email",) + ("a.b@c.example.org",) * 2, ("ip",) + ("1.2.3.4",) * 2, ("card",) + ("4111 1111-1111 1111",) * 2,
                        ("phone",) + ("+1 (555) 010-9999",) * 2], 2: [], 3: []}
     assert personal_spans(empty).count() == 0
+
+
+def test_secrets_under_quoted_keys(spark):
+    # Invented credentials.
+    rng = random.Random(3)
+    secrets = ["ghp_" + "".join(rng.choice("abcdefghijkmnpqrstuvwxyz23456789") for _ in range(36)) for _ in range(8)]
+    forms = ('{"token": "%s"}', "password: '%s'", 'key = "%s"', "{'secret': '%s'}")
+    texts = [forms[k % 4] % s for k, s in enumerate(secrets)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, s.value) for s in r.added] for r in personal_spans(rows).collect()}
+    assert got == {k: [("secret", s)] for k, s in enumerate(secrets)}
