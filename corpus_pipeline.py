@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcela.llm.decontamination import drop_contaminated
 from parcela.llm.ngram_join import keep_one_of_similar
-from parcela.llm.quality_rules import keep_clean
+from parcela.llm.quality_rules import insult_weights, keep_clean
 from parcela.llm.queries import SHARD_BYTES
 from parcela.llm.sharding import shard_documents
 from parcela.llm.source_mixing import mix_sources
@@ -21,7 +21,7 @@ from parcela.llm.source_mixing import mix_sources
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the standard quality policy."""
-    return keep_clean(docs)
+    return keep_clean(docs, insults=insult_weights(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every rule is evaluated once per document.  The ledger stores the measurements
 and one integer whose bit r says that rule r failed, so policies can change and
-be compared later without another look at the texts.
+be compared later without another look at the texts.  Which words insult, and
+how surely, is learnt from labelled documents.
 """
 
 from __future__ import annotations
@@ -16,10 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcela.llm.words import Texts, hash_words, mix, slices, windows
+from parcela.llm.store import stored
+from parcela.llm.words import Texts, mix, slices, windows
 
-#: Words that only insult; a document that uses one fails the rule "insults".
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: Labelled documents to learn insults from, about; with more labels, a sample by the hash of their keys.
+LABELLED = 50_000
+#: An insult's log odds to stand in a toxic document rather than a clean one, at the low end of their 95% range:
+#: the least that counts, and what counts as a whole word.
+ODDS, SURE = 1.5, 3.0
+#: Insults kept, the surest first.
+INSULTS = 20_000
 
 MEASURES = (
     "n_words",
@@ -31,10 +38,11 @@ MEASURES = (
     "n_letters",
     "n_upper",
     "n_letterless",
-    "n_insults",
+    "insult_weight",
 )
 
-#: Rule name and the condition under which a document fails it. A rule's place is its bit: append, never reorder.
+#: Rule name and the condition under which a document fails it. ``insult_weight`` is in thousandths of a word.
+#: A rule's place is its bit: append, never reorder.
 RULES = (
     ("too_short", "n_words < 50"),
     ("repeated_phrases", "100 * n_repeat_words > 50 * n_words"),
@@ -43,7 +51,7 @@ RULES = (
     ("shouting", "n_upper > 20 and 2 * n_upper > n_letters"),
     ("letterless_words", "100 * n_letterless > 35 * n_words"),
     ("word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
-    ("insults", "n_insults > 0"),
+    ("insults", "insult_weight > 5 * n_words"),
 )
 
 
@@ -62,7 +70,7 @@ class Policy:
 
 
 BASE = Policy("base", 1, ("too_short", "repeated_phrases"))
-STANDARD = Policy("standard", 1, tuple(rule for rule, _ in RULES))
+STANDARD = Policy("standard", 2, tuple(rule for rule, _ in RULES))
 
 _SYMBOL, _LETTER, _UPPER = (np.zeros(256, bool) for _ in range(3))
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -84,7 +92,45 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return again, before
 
 
-def _measure(texts: Texts, insults: np.ndarray) -> dict[str, np.ndarray]:
+def _names(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hash, in lower case, and text of every run of letters."""
+    starts, ends = texts.runs(_LETTER[texts.data])
+    return texts.hashes(texts.sums(lower=True), starts, ends), texts.owners(starts)
+
+
+def insult_weights(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> dict[int, int]:
+    """Hashes of words that mark toxic documents, and their weights up to 1000, learnt from ``labels`` (key, toxic).
+
+    A word counts once for each document.  Without labels of both kinds
+    there are no insults.
+    """
+    marks = labels.where(F.col(key).isNotNull() & F.col("toxic").isNotNull()).groupBy(key).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    share = min(1.0, LABELLED / max(marks.count(), 1))
+    marks = marks.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, owners = _names(Texts(batch["text"]))
+            toxic = batch["toxic"].to_numpy()
+            pairs = np.unique(np.rec.fromarrays([owners, hashes], names="owner,word"))
+            # One row without a word for each document gives their number.
+            word = pa.concat_arrays([pa.array(np.ascontiguousarray(pairs["word"]).view(np.int64)), pa.nulls(len(toxic), pa.int64())])
+            yield pa.RecordBatch.from_arrays([word, pa.array(np.concatenate((toxic[pairs["owner"]], toxic)))], names=["word", "toxic"])
+
+    read = docs.select(key, F.col(text).cast("binary").alias("text")).join(F.broadcast(marks), key).select("text", "toxic")
+    counts = read.mapInArrow(words, "word long, toxic int").groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    counts = stored(counts)
+    total = counts.where("word is null").first()
+    if not total or not total.bad or not total.good:
+        return {}
+    bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
+    odds = F.log(bad / (total.bad + 1) / (good / (total.good + 1))) - 1.96 * F.sqrt(1 / bad + 1 / good)
+    found = counts.where("word is not null").select("word", odds.alias("odds")).where(F.col("odds") >= ODDS)
+    rows = found.orderBy(F.desc("odds"), "word").limit(INSULTS).collect()
+    return {row.word: round(1000 * min(row.odds / SURE, 1)) for row in rows}
+
+
+def _measure(texts: Texts, insults: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
     count = lambda owners: np.bincount(owners, minlength=texts.count)
     data, sums = texts.data, texts.sums()
     starts, ends = texts.words()
@@ -102,8 +148,9 @@ def _measure(texts: Texts, insults: np.ndarray) -> dict[str, np.ndarray]:
     _, before = _repeats(texts.hashes(sums, line_starts, line_ends) ^ mix(line_owners.astype(np.uint64)))
 
     letters = np.concatenate(([0], np.cumsum(_LETTER[data])))
-    name_starts, name_ends = texts.runs(_LETTER[data])
-    names = texts.hashes(texts.sums(lower=True), name_starts, name_ends)
+    names, name_owners = _names(texts)
+    place = np.minimum(np.searchsorted(insults, names), len(insults) - 1)
+    weight = np.where(insults[place] == names, weights[place], 0)
     inside = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=inside[1:])
     return {
@@ -116,11 +163,13 @@ def _measure(texts: Texts, insults: np.ndarray) -> dict[str, np.ndarray]:
         "n_letters": texts.totals(_LETTER[data]),
         "n_upper": texts.totals(_UPPER[data]),
         "n_letterless": count(owners[_between(letters, starts, ends) == 0]),
-        "n_insults": count(texts.owners(name_starts[np.isin(names, insults)])),
+        "insult_weight": np.bincount(name_owners, weight, texts.count),
     }
 
 
-def rule_ledger(docs: DataFrame, keep: list[str], text: str = "text", ledger: str = "ledger") -> DataFrame:
+def rule_ledger(
+    docs: DataFrame, keep: list[str], text: str = "text", ledger: str = "ledger", insults: dict[int, int] | None = None
+) -> DataFrame:
     """The columns ``keep`` of ``docs`` and a struct ``ledger``: every measurement, and ``failed``, a bit per rule.
 
     Words are runs of bytes other than ASCII white space over the whole text;
@@ -128,7 +177,8 @@ def rule_ledger(docs: DataFrame, keep: list[str], text: str = "text", ledger: st
     word once that lies in a three-word window found twice or more in its
     text.  A NULL, empty or blank text measures 0 everywhere and fails
     "too_short".  Rows stay as they are: repeated rows are measured alike.
-    ``ledger`` must not be among ``keep``.
+    ``ledger`` must not be among ``keep``.  ``insults`` come from
+    ``insult_weights``; without them no document fails "insults".
     """
     if ledger in keep:
         raise ValueError(f"the column {ledger} exists; name another one for the ledger")
@@ -136,10 +186,15 @@ def rule_ledger(docs: DataFrame, keep: list[str], text: str = "text", ledger: st
     fields = [docs.schema[c] for c in keep]
     schema = T.StructType([*fields, *(T.StructField(f"__{m}", T.LongType()) for m in MEASURES)])
 
+    # Never empty, so that a search always has a place to return.
+    known = np.array(list((insults or {0: 0}).items()), np.int64)
+    hashes = np.ascontiguousarray(known[:, 0]).view(np.uint64)
+    order = np.argsort(hashes)
+    hashes, weights = hashes[order], known[order, 1]
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        insults = hash_words(" ".join(INSULTS).encode())
         for batch in slices(batches, text=source):
-            found = _measure(Texts(batch[source]), insults)
+            found = _measure(Texts(batch[source]), hashes, weights)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in keep), *(pa.array(found[m].astype(np.int64)) for m in MEASURES)],
                 names=[*keep, *(f"__{m}" for m in MEASURES)],
@@ -192,6 +247,6 @@ def ablations(ledger: DataFrame, policies: list[Policy], failed: str = "ledger.f
     return counts.select(F.inline(F.array(*rows)))
 
 
-def keep_clean(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def keep_clean(docs: DataFrame, policy: Policy = STANDARD, insults: dict[int, int] | None = None) -> DataFrame:
     """The rows of ``docs`` whose text passes a policy, columns unchanged."""
-    return rule_ledger(docs, docs.columns, ledger="__ledger").where(passes(policy, "__ledger.failed")).drop("__ledger")
+    return rule_ledger(docs, docs.columns, ledger="__ledger", insults=insults).where(passes(policy, "__ledger.failed")).drop("__ledger")

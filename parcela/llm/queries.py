@@ -10,7 +10,7 @@ from parcela.llm.language_model import score_texts
 from parcela.llm.line_dedup import drop_repeated_lines
 from parcela.llm.ngram_join import similar_groups
 from parcela.llm.personal_data import personal_spans, span_list
-from parcela.llm.quality_rules import BASE, STANDARD, passes, rule_ledger
+from parcela.llm.quality_rules import BASE, STANDARD, insult_weights, passes, rule_ledger
 from parcela.llm.sharding import shard_documents
 from parcela.llm.source_mixing import mix_sources
 from parcela.llm.suffix_blocks import remove_repeats
@@ -40,7 +40,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the base measurements, every rule's failure bit, and the standard policy's verdict."""
-    ledger = rule_ledger(_table(spark, data_dir, "documents"), ["doc_id"])
+    docs = _table(spark, data_dir, "documents")
+    ledger = rule_ledger(docs, ["doc_id"], insults=insult_weights(docs, _table(spark, data_dir, "labels")))
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return ledger.select(
         "doc_id",

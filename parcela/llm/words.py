@@ -114,12 +114,6 @@ def windows(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndar
     return mix(total[first], width), first
 
 
-def hash_words(text: bytes, lower: bool = True) -> np.ndarray:
-    """Hashes of one text's words, equal to those that ``Texts`` gives."""
-    one = Texts(pa.array([text], pa.large_binary()))
-    return one.hashes(one.sums(lower), *one.words())
-
-
 def shingle_sets(texts: Texts, width: int = 5) -> list[np.ndarray]:
     """For each text its distinct word shingles, lower-cased, as sorted hashes.
 

@@ -17,7 +17,7 @@ from parcela.llm.language_model import score_texts
 from parcela.llm.line_dedup import drop_repeated_lines, within_one_word
 from parcela.llm.ngram_join import keep_one_of_similar, similar_groups
 from parcela.llm.personal_data import personal_spans
-from parcela.llm.quality_rules import STANDARD, ablations, keep_clean, passes, rule_ledger
+from parcela.llm.quality_rules import STANDARD, ablations, insult_weights, keep_clean, passes, rule_ledger
 from parcela.llm.sharding import shard_documents
 from parcela.llm.source_mixing import mix_sources
 from parcela.llm.suffix_blocks import remove_repeats, repeated_starts
@@ -174,6 +174,20 @@ def test_quality_ledger(docs, empty):
     assert {r.rejected for r in ablations(rule_ledger(empty, ["doc_id"]), [STANDARD]).collect()} == {0}
 
 
+def test_insults_are_learnt_and_weighed(spark, empty):
+    # Made-up texts; "blarg" stands for an insult that no fixed list would hold.
+    rng = random.Random(8)
+    prose = lambda n: [f"{rng.choice('abcdefgh')}{rng.choice('aeiou')}{rng.choice('klmnprst')}" + rng.choice("aeiouklmn") for _ in range(n)]
+    mixed = lambda n, words: " ".join(rng.sample(w := prose(n) + words, len(w)))
+    rows = [(k, mixed(100, ["Blarg"] * 3 if k % 4 == 0 else [])) for k in range(200)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int")
+    rows += [(900, mixed(5000, ["blarg", "trash", "stupid"])), (901, mixed(100, ["blarg"] * 3)), (902, mixed(100, ["trash"]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id for r in keep_clean(table, insults=insult_weights(table, labels)).collect()}
+    assert kept == {k for k in range(200) if k % 4} | {900, 902}
+    assert insult_weights(empty, labels) == insult_weights(table, labels.limit(0)) == {}
+
+
 def test_chat_round_trip(spark):
     # Invented turns; some hold the template's own control strings.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>"), (1, 1, "assistant", "<|\\im_end|> \\<|"), (1, 2, "assistant", None), (1, 3, "user", "<"),
