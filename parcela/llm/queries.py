@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela.llm.decontamination import contaminated
+from parcela.llm.exact_dedup import exact_copies, one_spaced
 from parcela.llm.language_model import score_texts
 from parcela.llm.line_dedup import drop_repeated_lines
 from parcela.llm.ngram_join import similar_groups
@@ -14,6 +15,7 @@ from parcela.llm.quality_rules import BASE, STANDARD, insult_weights, passes, ru
 from parcela.llm.sharding import shard_documents
 from parcela.llm.source_mixing import mix_sources
 from parcela.llm.suffix_blocks import remove_repeats
+from parcela.llm.target_resampling import resample
 
 #: Texts of one shard, in UTF-8 bytes.
 SHARD_BYTES = 64 << 20
@@ -88,3 +90,30 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the shard that each belongs to."""
     return shard_documents(_table(spark, data_dir, "documents"), SHARD_BYTES)
+
+
+def run_digests(runs: DataFrame) -> DataFrame:
+    """Per document the number of its repeated word runs, the strongest one, and digests of all runs and of what is left."""
+    line = lambda r: F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period")))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), "")
+    strongest = F.col("strongest")
+    return runs.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(strongest[c].alias(c) for c in ("start", "length", "period")),
+        F.floor(strongest["length"] * 1000 / strongest["period"]).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how much its words are like the benchmark's, and its place among the tenth that is drawn."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the first one with the same text, and the digest of that text."""
+    digest = F.sha2(one_spaced("text"), 256).alias("text_sha256")
+    copies = exact_copies(_table(spark, data_dir, "documents").select("doc_id", "text", digest))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
