@@ -107,6 +107,15 @@ def order_report(df: DataFrame) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def offer_summary_by_region(priced: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mean price per m2 and rows of the staged priced listings, per region and offer type."""
+    keyed = priced.withColumn("district_key", listing_district_key(apply_aliases("data_district", rules)))
+    return attach_region(keyed, lookup).groupBy("region", F.col("data_offerType").alias("offer_type")).agg(
+        F.avg("price_per_m2").cast("double").alias("avg_price_per_m2"),
+        F.count(F.lit(1)).alias("count_rows"),
+    )
+
+
 def eligible_priced(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Report-eligible typed rows with their price per m2, without the region join."""
     return report_eligible(typed, rules).withColumn("price_per_m2", price_per_m2("price", "area"))

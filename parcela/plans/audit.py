@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcela.functions import apply_aliases, is_iso_datetime, listing_district_key, number
+from parcela.functions import is_iso_datetime, number
 from parcela.operators import profile, regions
 from parcela.operators.clean import with_price_per_m2
+from parcela.operators.report import offer_summary_by_region
 from parcela.plans import inputs
 from parcela.plans.report import listings_with_region
 from parcela.plans.staged import _stage
@@ -137,12 +138,7 @@ def price_band_rejects(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
 def regional_offer_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The staged offer summary rerun per region: mean price per m2 and rows."""
     priced = _stage(spark, data_dir, "priced", rules)
-    keyed = priced.withColumn("district_key", listing_district_key(apply_aliases("data_district", rules)))
-    joined = regions.attach_region(keyed, regions.region_lookup(inputs.territories(spark, data_dir)))
-    return joined.groupBy("region", F.col("data_offerType").alias("offer_type")).agg(
-        F.avg("price_per_m2").cast("double").alias("avg_price_per_m2"),
-        F.count(F.lit(1)).alias("count_rows"),
-    )
+    return offer_summary_by_region(priced, regions.region_lookup(inputs.territories(spark, data_dir)), rules)
 
 
 def staged_vs_report_ids(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

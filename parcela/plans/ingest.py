@@ -1,15 +1,16 @@
 """Loading scrape runs: validated appends with quarantine, and the incremental
 one-row-per-listing tables.
 
-All tables live in a ``TableStore`` (versioned folders plus a commit log), so a
-stopped job leaves nothing half-visible and can resume where it stopped.
+All tables are plain Parquet folders in which a load replaces whole partitions,
+so loading anything twice, or again after a stop, changes nothing.
 """
 
 from __future__ import annotations
 
 import json
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,54 +19,79 @@ from parcela.operators import ingest as ops
 from parcela.plans import inputs
 from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources import LISTING_COLUMNS, LISTINGS_SCHEMA
-from parcela.sources.tables import TableStore, shared_folder
+from parcela.sources.storage import read_or_empty, replace_partitions, shared_folder
 
-RAW_SCHEMA = T.StructType(LISTINGS_SCHEMA.fields + [T.StructField("load_date", T.DateType())])
-QUARANTINE_SCHEMA = T.StructType(LISTINGS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+#: A stored table's own columns: whether the row only marks an emptied partition, the load date and the run.
+_STORED = "emptied boolean, load_date date, stored_run string"
 STATE_SCHEMA = T.StructType(
     LISTINGS_SCHEMA.fields
     + [T.StructField("first_ingested_at", T.TimestampType()), T.StructField("run_ids", T.ArrayType(T.StringType()))]
 )
+#: Parts of a one-row-per-listing table; a load rewrites those that hold its listings.
+STATE_PARTS = 16
 
 
-def ingest_runs(spark: SparkSession, listings: DataFrame, runs: DataFrame, warehouse: str) -> TableStore:
-    """Validate rows, append accepted ones to ``raw`` (partitioned by UTC load
-    date and run) and refused ones with their reason to ``quarantine``.
+def _stored_run() -> Column:
+    """The run id as a folder name, which could not tell empty text from NULL otherwise."""
+    return F.coalesce(F.concat(F.lit("run-"), F.col("run_id")), F.lit("none"))
+
+
+def _stored_schema(columns: T.StructType) -> T.StructType:
+    return T.StructType([*columns.fields, *T.StructType.fromDDL(_STORED).fields])
+
+
+def _replace_runs(rows: DataFrame, loaded: DataFrame, path: str) -> None:
+    """Replace all stored rows of the loaded runs.
+
+    A date on which a run has no rows any more keeps one marker, which readers skip."""
+    now = rows.withColumns({"emptied": F.lit(False), "load_date": utc_date("ingested_at"), "stored_run": _stored_run()})
+    place = ["load_date", "stored_run"]
+    before = read_or_empty(rows.sparkSession, path, _stored_schema(rows.schema)).select(*place).distinct()
+    held = now.select(*(F.col(c).alias(f"now_{c}") for c in place)).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"now_{c}")) for c in place]
+    left = before.join(loaded, "stored_run", "left_semi").join(held, same, "left_anti")
+    markers = left.withColumn("emptied", F.lit(True))
+    replace_partitions(now.unionByName(markers, allowMissingColumns=True), path, *place)
+
+
+def ingest_runs(spark: SparkSession, listings: DataFrame, runs: DataFrame, warehouse: str) -> None:
+    """Validate rows and store accepted ones in ``raw`` and refused ones with
+    their reason in ``quarantine``, both by UTC load date and run.
 
     Loading a run again replaces that run's rows in both tables, also where it
     has none left."""
-    store = TableStore(spark, warehouse)
-    loaded = [row.run_id for row in listings.select("run_id").distinct().collect()]
-    checked = ops.validate(listings, runs)
-    accepted = checked.where(F.col(ops.REASON).isNull()).select(
-        *LISTING_COLUMNS, utc_date("ingested_at").alias("load_date")
-    )
-    store.write_parts(accepted, "raw", part_col="run_id", partition_by=("load_date",), replaces=loaded)
-    refused = checked.where(F.col(ops.REASON).isNotNull()).select(*LISTING_COLUMNS, ops.REASON)
-    store.write_parts(refused, "quarantine", part_col="run_id", replaces=loaded)
-    return store
+    loaded = listings.select(_stored_run().alias("stored_run")).distinct()
+    checked = ops.validate(listings, runs).select(*LISTING_COLUMNS, ops.REASON)
+    accepted = checked.where(F.col(ops.REASON).isNull()).drop(ops.REASON)
+    _replace_runs(accepted, loaded, os.path.join(warehouse, "raw"))
+    _replace_runs(checked.where(F.col(ops.REASON).isNotNull()), loaded, os.path.join(warehouse, "quarantine"))
+
+
+def _stored_rows(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    return read_or_empty(spark, path, _stored_schema(columns)).where("NOT emptied").select(*columns.names)
 
 
-def raw_table(store: TableStore) -> DataFrame:
-    return store.read_parts("raw", RAW_SCHEMA, "run_id").select(*LISTING_COLUMNS)
+def raw_table(spark: SparkSession, warehouse: str) -> DataFrame:
+    return _stored_rows(spark, os.path.join(warehouse, "raw"), LISTINGS_SCHEMA)
 
 
-def quarantine_table(store: TableStore) -> DataFrame:
-    return store.read_parts("quarantine", QUARANTINE_SCHEMA, "run_id").select(*LISTING_COLUMNS, ops.REASON)
+def quarantine_table(spark: SparkSession, warehouse: str) -> DataFrame:
+    columns = T.StructType([*LISTINGS_SCHEMA.fields, T.StructField(ops.REASON, T.StringType())])
+    return _stored_rows(spark, os.path.join(warehouse, "quarantine"), columns)
 
 
 def ingest_scrape_batches(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Accepted listing rows as stored in the raw table after loading every run."""
     warehouse = warehouse or shared_folder(spark, "ingest")
-    store = ingest_runs(spark, inputs.listings(spark, data_dir), inputs.scrape_runs(spark, data_dir), warehouse)
-    return raw_table(store)
+    ingest_runs(spark, inputs.listings(spark, data_dir), inputs.scrape_runs(spark, data_dir), warehouse)
+    return raw_table(spark, warehouse)
 
 
 def quarantined_listings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rows refused at ingest, with the first reason that applies."""
     warehouse = warehouse or shared_folder(spark, "ingest")
-    store = ingest_runs(spark, inputs.listings(spark, data_dir), inputs.scrape_runs(spark, data_dir), warehouse)
-    return quarantine_table(store)
+    ingest_runs(spark, inputs.listings(spark, data_dir), inputs.scrape_runs(spark, data_dir), warehouse)
+    return quarantine_table(spark, warehouse)
 
 
 def run_order(listings: DataFrame, runs: DataFrame) -> list[tuple[str | None, str]]:
@@ -81,26 +107,28 @@ def run_order(listings: DataFrame, runs: DataFrame) -> list[tuple[str | None, st
 
 
 def _fold_runs(spark: SparkSession, listings: DataFrame, runs: DataFrame, warehouse: str, table: str,
-               empty_schema: T.StructType, fold, stop_after_runs: int | None = None) -> DataFrame:
+               schema: T.StructType, fold, stop_after_runs: int | None = None, runs_per_load: int = 50) -> DataFrame:
     """Fold the rows of new runs, and of runs that got more rows, into ``table``.
 
-    Folding a row again changes nothing, so a run with late rows is folded
-    whole, and all pending runs are folded in one pass.  ``stop_after_runs``
+    Runs are folded in order, ``runs_per_load`` at a time; each load is noted
+    when it is complete, so a stopped job goes on with the first run that is
+    not.  Folding a row again changes nothing.  Listings are dealt into parts
+    by id, and only parts with new rows are rewritten.  ``stop_after_runs``
     leaves the runs after the first few pending ones for the next call."""
-    store = TableStore(spark, warehouse)
-    done = set(store.parts(f"{table}_merged_runs"))
-    pending = {json.dumps(run): run[0] for run in run_order(listings, runs) if json.dumps(run) not in done}
-    pending = dict(list(pending.items())[:stop_after_runs])
-    if pending:
-        state = store.read(table) if store.latest(table, reload_on_miss=False) else spark.createDataFrame([], empty_schema)
-        named = [run for run in pending.values() if run is not None]
-        chosen = F.coalesce(F.col("run_id").isin(named), F.lit(None in pending.values()))
-        store.write(fold(state, listings.where(chosen)), table)
-        for mark in pending:
-            store.record(f"{table}_merged_runs", mark)
-    if store.latest(table) is None:
-        return spark.createDataFrame([], empty_schema)
-    return store.read(table)
+    path, notes = os.path.join(warehouse, table), os.path.join(warehouse, f"{table}_merged_runs")
+    done = {r.run for r in read_or_empty(spark, notes, T.StructType.fromDDL("run string")).collect()}
+    pending = [run for run in run_order(listings, runs) if json.dumps(run) not in done][:stop_after_runs]
+    stored = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
+    part = F.pmod(F.xxhash64("id"), F.lit(STATE_PARTS)).cast("int").alias("part")
+    for at in range(0, len(pending), runs_per_load):
+        load = pending[at : at + runs_per_load]
+        named = [run for run, _ in load if run is not None]
+        batch = listings.where(F.coalesce(F.col("run_id").isin(named), F.lit(len(named) < len(load))))
+        touched = [r.part for r in batch.select(part).distinct().collect()]
+        state = read_or_empty(spark, path, stored).where(F.col("part").isin(touched)).drop("part")
+        replace_partitions(fold(state, batch).select("*", part), path, "part")
+        spark.createDataFrame([(json.dumps(run),) for run in load], "run string").coalesce(1).write.mode("append").parquet(notes)
+    return read_or_empty(spark, path, stored).select(*schema.names)
 
 
 def merge_runs_first_loaded(spark: SparkSession, listings: DataFrame, runs: DataFrame, warehouse: str,

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcela.functions import percent_2dp, price_per_m2
-from parcela.operators import clean
+from parcela.operators import clean, regions, report
 from parcela.operators import staged as ops
 from parcela.plans import inputs
 from parcela.rules import DEFAULT_RULES, Rules
-from parcela.sources.tables import TableStore, shared_folder
+from parcela.sources import catalog
 
 
 def _stage(spark: SparkSession, data_dir: str, name: str, rules: Rules, whole_rows: bool | None = None) -> DataFrame:
@@ -54,75 +55,100 @@ def offer_price_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
     return _stage(spark, data_dir, "summary", rules)
 
 
-# Stages the job publishes, in order; residential stays lazy (it is a plain filter).
-PUBLISHED = ("unique", "geoarea", "reduced", "logical", "priced", "summary")
+#: Tables of the staged cleaning and the stage each holds, in order.
+STAGE_TABLES = {
+    "unique_listings": "unique",
+    "geoarea_listings": "geoarea",
+    "reduced_listings": "reduced",
+    "logical_listings": "logical",
+    "priced_listings": "priced",
+    "offer_price_summary": "summary",
+}
 
 
 class StopRequested(RuntimeError):
-    """Raised by ``run_staged_cleaning(stop_after=...)`` to simulate a stop."""
+    """Raised by ``run_staged_cleaning(stop_after=...)`` in place of a stop from outside."""
 
 
-def _fingerprint(source: str, files: list[str], run: int, rules: Rules) -> str:
-    return hashlib.sha256(f"{source}|{sorted(files)}|{run}|{rules!r}".encode()).hexdigest()[:16]
+def _unfinished_run(spark: SparkSession, database: str, source: str) -> str | None:
+    """The mark of the last run over ``source`` if it stopped before its last table."""
+    first, *_, last = STAGE_TABLES
+    mark = catalog.details(spark, database, first).get("mark", "")
+    ended = catalog.details(spark, database, last).get("mark")
+    return mark if mark.startswith(source) and mark != ended else None
 
 
-def run_staged_cleaning(spark: SparkSession, source: str, warehouse: str, rules: Rules = DEFAULT_RULES,
-                        stop_after: str | None = None) -> DataFrame:
-    """Run the staged cleaning and publish every stage into ``warehouse``.
+def run_staged_cleaning(spark: SparkSession, source: str, database: str, rules: Rules = DEFAULT_RULES,
+                        stop_after: str | None = None, resume: bool = True) -> DataFrame:
+    """Run the staged cleaning and publish every stage as a table of ``database``.
 
-    Each stage reads the committed table of the stage before, so a restart
-    after a stop reuses finished stages (same files and rules) and writes the
-    rest; a call after a finished run replaces every table;
-    a table write that dies midway is never visible.  After each written stage
-    its row and distinct-id counts are recorded in the ``stage_counts`` table.
-    Returns the committed offer summary."""
-    store = TableStore(spark, warehouse)
+    Each stage reads the table of the stage before.  A table's row and id
+    counts are stored with it, before the next one is written.  After a stop,
+    the next run over the same files and rules goes on after the last finished
+    table, unless ``resume`` is off; a run after a finished one replaces every
+    table.  Returns the offer summary."""
     listings = inputs.listings(spark, source)
-    run = len(store.parts("finished_runs"))
-    fp = _fingerprint(source, listings.inputFiles(), run, rules)
-    prev = ops.residential(listings, rules)
-    counts = []
-    for name in PUBLISHED:
-        if store.is_complete(name, fp):
-            prev = store.read(name)
+    files = hashlib.sha256(f"{source}|{sorted(listings.inputFiles())}|{rules!r}".encode()).hexdigest()[:16]
+    run = (resume and _unfinished_run(spark, database, files)) or f"{files}-{uuid.uuid4().hex}"
+    rows = ops.residential(listings, rules)
+    for table, stage in STAGE_TABLES.items():
+        if catalog.details(spark, database, table).get("mark") == run:
+            rows = spark.table(f"`{database}`.`{table}`")
         else:
-            prev = store.write(ops.STAGE_FUNCTIONS[name](prev, rules), name, fp)
-        if name != "summary":
-            counts.append(prev.agg(
-                F.lit(name).alias("stage"),
-                F.count(F.lit(1)).alias("total_rows"),
-                F.count_distinct("id").alias("unique_ids"),
-            ))
-        if stop_after == name:
-            raise StopRequested(name)
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    store.write(report, "stage_counts", fp)
-    store.record("finished_runs", str(run))
-    return prev
-
-
-def staged_listing_cleaning(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+            key = None if stage == "summary" else "id"
+            rows = catalog.publish(ops.STAGE_FUNCTIONS[stage](rows, rules), database, table, key, run)
+        if stop_after == stage:
+            raise StopRequested(stage)
+    return rows
+
+
+def staged_listing_cleaning(spark: SparkSession, data_dir: str, database: str | None = None,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whole staged cleaning, publishing each stage; returns the offer summary.
 
-    Without ``warehouse`` the tables go to a new folder under the session's
+    Without ``database`` the tables go to a new one under the session's
     ``spark.checkpoint.dir``."""
-    warehouse = warehouse or shared_folder(spark, "staged")
-    return run_staged_cleaning(spark, data_dir, warehouse, rules)
+    return run_staged_cleaning(spark, data_dir, database or catalog.new_database(spark), rules)
 
 
-def restart_staged_cleaning(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+def restart_staged_cleaning(spark: SparkSession, data_dir: str, database: str | None = None,
                             rules: Rules = DEFAULT_RULES, stop_after: str = "logical") -> DataFrame:
     """Stop the staged cleaning after ``stop_after``, then start it again on
-    the same input and warehouse; the restart finishes the remaining stages."""
-    warehouse = warehouse or shared_folder(spark, "staged-restart")
+    the same input and database; the restart finishes the remaining stages."""
+    database = database or catalog.new_database(spark)
     try:
-        run_staged_cleaning(spark, data_dir, warehouse, rules, stop_after=stop_after)
+        run_staged_cleaning(spark, data_dir, database, rules, stop_after=stop_after)
     except StopRequested:
         pass
-    return run_staged_cleaning(spark, data_dir, warehouse, rules)
+    return run_staged_cleaning(spark, data_dir, database, rules)
+
+
+def publish_listing_tables(spark: SparkSession, data_dir: str, database: str | None = None,
+                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish the stages of the cleaning and both regional reports as named tables.
+
+    Every run reads the input anew and replaces each table whole.  Returns
+    ``published_counts``."""
+    database = database or catalog.new_database(spark)
+    run_staged_cleaning(spark, data_dir, database, rules, resume=False)
+    lookup = regions.region_lookup(inputs.territories(spark, data_dir))
+    priced = spark.table(f"`{database}`.`priced_listings`")
+    catalog.publish(report.offer_summary_by_region(priced, lookup, rules), database, "regional_offer_summary")
+    typed = report.typed_unique_listings(inputs.listings(spark, data_dir), rules)
+    prices = report.regional_stats(report.with_region(typed, lookup, rules))
+    catalog.publish(prices, database, "regional_price_report")
+    return published_counts(spark, database)
+
+
+def published_counts(spark: SparkSession, database: str) -> DataFrame:
+    """Rows and distinct ids of every table that ``publish_listing_tables`` has published so far."""
+    rows = []
+    for step, name in enumerate((*STAGE_TABLES, "regional_offer_summary", "regional_price_report"), 1):
+        found = catalog.details(spark, database, name)
+        if found:
+            ids = found.get("unique_ids")
+            rows.append((step, name, int(found["total_rows"]), ids and int(ids)))
+    return spark.createDataFrame(rows, "step int, table_name string, total_rows bigint, unique_ids bigint")
 
 
 def _stage_rows(agg: DataFrame, rows: list[tuple[int, str, str | None, str | None]]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers with schema checks, and committed table writes."""
+"""Readers with schema checks, and table writes."""
 
 from parcela.sources.listings import (
     LISTING_COLUMNS,
@@ -13,7 +13,6 @@ from parcela.sources.listings import (
     load_territories,
     table_path,
 )
-from parcela.sources.tables import TableStore
 
 __all__ = [
     "LISTING_COLUMNS",
@@ -21,7 +20,6 @@ __all__ = [
     "SCRAPE_RUNS_SCHEMA",
     "TERRITORIES_SCHEMA",
     "SchemaMismatch",
-    "TableStore",
     "check_schema",
     "load_listings",
     "load_run_items",

@@ -5,8 +5,8 @@ survivor decides both, or contributes nothing).  ``applyInPandasWithState``
 keeps, per id, the survivor's order key and contribution in the state store;
 when a batch brings a row that precedes the survivor, it emits the retracted
 old contribution and the new one.  ``foreachBatch`` sums those deltas per
-group and commits them as one part keyed by batch id, so a replayed batch
-replaces its own deltas.  The report is the sum of all committed deltas,
+group and stores them as one partition per batch id, so a replayed batch
+replaces its own deltas.  The report is the sum of all stored deltas,
 which is work proportional to the batches rather than to the table.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from parcela.operators.dedupe import order_columns
 from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources import LISTINGS_SCHEMA
-from parcela.sources.tables import TableStore
+from parcela.sources.storage import read_or_empty, replace_partitions
 
 DELTAS = "summary_deltas"
 
@@ -92,31 +92,29 @@ def delta_stream(stream: DataFrame, group: Column, values: list[Column], rules:
     )
 
 
-def run_delta_stream(spark: SparkSession, deltas: DataFrame, warehouse: str, n_values: int) -> TableStore:
-    """Commit each batch's summed deltas per group; process what has landed, then stop."""
-    store = TableStore(spark, warehouse)
+def run_delta_stream(deltas: DataFrame, warehouse: str, n_values: int) -> None:
+    """Store each batch's summed deltas per group; process what has landed, then stop."""
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         summed = batch.groupBy("g").agg(
             *[F.sum(F.col("sign") * F.col(f"v{i}")).alias(f"v{i}") for i in range(n_values)]
-        ).withColumn("batch", F.lit(f"{batch_id:012d}"))
-        store.write_parts(summed, DELTAS, part_col="batch")
+        )
+        replace_partitions(summed.withColumn("batch", F.lit(batch_id)), os.path.join(warehouse, DELTAS), "batch")
 
     query = (
         deltas.writeStream.outputMode("append")
         .option("checkpointLocation", os.path.join(warehouse, "_checkpoints", "deltas"))
-        .foreachBatch(commit)
+        .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store
 
 
-def totals(spark: SparkSession, store: TableStore, n_values: int) -> DataFrame:
-    """The current sum of every committed delta per group."""
+def totals(spark: SparkSession, warehouse: str, n_values: int) -> DataFrame:
+    """The current sum of every stored delta per group."""
     schema = T.StructType([T.StructField("g", T.StringType())]
                           + [T.StructField(f"v{i}", T.LongType()) for i in range(n_values)]
-                          + [T.StructField("batch", T.StringType())])
-    parts = store.read_parts(DELTAS, schema, "batch")
+                          + [T.StructField("batch", T.LongType())])
+    parts = read_or_empty(spark, os.path.join(warehouse, DELTAS), schema)
     return parts.groupBy("g").agg(*[F.sum(f"v{i}").alias(f"v{i}") for i in range(n_values)])

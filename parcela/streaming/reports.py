@@ -3,8 +3,8 @@
 Sums and counts (offer summary, missing-value report) are maintained by deltas
 per batch (``parcela.streaming.deltas``).  The regional report needs exact
 medians, so it keeps the per-id survivor table with ``run_survivor_stream``
-and recomputes the report from it after every trigger run.  Either way the
-last committed result equals the batch report over everything read so far.
+and computes the report from it.  Either way the
+result equals the batch report over everything read so far.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from parcela.operators import clean, profile, regions
 from parcela.operators import report as report_ops
 from parcela.operators import staged as staged_ops
 from parcela.rules import DEFAULT_RULES, Rules
-from parcela.sources.tables import TableStore
 from parcela.streaming import deltas
 from parcela.streaming.ingest import run_ingest_stream, stored_raw
 from parcela.streaming.sources import listing_stream
-from parcela.streaming.survivors import current_survivors, refresh_report, run_survivor_stream
+from parcela.streaming.survivors import current_survivors, run_survivor_stream
 
 
 def stream_ingest_listings(spark: SparkSession, landing_dir: str, runs: DataFrame, warehouse: str) -> DataFrame:
@@ -33,7 +32,7 @@ def stream_ingest_listings(spark: SparkSession, landing_dir: str, runs: DataFram
 def stream_unique_listings(spark: SparkSession, landing_dir: str, warehouse: str,
                            rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One survivor row per id over every row read so far, of every type."""
-    run_survivor_stream(spark, listing_stream(spark, landing_dir), warehouse, rules)
+    run_survivor_stream(listing_stream(spark, landing_dir), warehouse, rules)
     return current_survivors(spark, warehouse, rules)
 
 
@@ -47,8 +46,8 @@ def stream_offer_price_summary(spark: SparkSession, landing_dir: str, warehouse:
     counted = clean.geoarea_pred(rules) & clean.logical_pred(rules) & clean.band_pred(ratio=ratio, rules=rules)
     group = F.when(counted, F.col("data_offerType"))
     micros = F.when(counted, (ratio * F.lit(1_000_000)).cast("long")).otherwise(F.lit(0))
-    store = deltas.run_delta_stream(spark, deltas.delta_stream(stream, group, [F.lit(1), micros], rules), warehouse, 2)
-    sums = deltas.totals(spark, store, 2).where(F.col("v0") > 0)
+    deltas.run_delta_stream(deltas.delta_stream(stream, group, [F.lit(1), micros], rules), warehouse, 2)
+    sums = deltas.totals(spark, warehouse, 2).where(F.col("v0") > 0)
     return sums.select(
         F.col("g").alias("offer_type"),
         (F.col("v1") / F.col("v0") / F.lit(1e6)).cast("double").alias("avg_price_per_m2"),
@@ -63,9 +62,8 @@ def stream_missing_value_report(spark: SparkSession, landing_dir: str, warehouse
     stream = staged_ops.residential(listing_stream(spark, landing_dir), rules)
     flags = [F.when(is_missing(c, rules), 1).otherwise(0) for c in profile.MISSING_REPORT_COLUMNS]
     n = 1 + len(flags)
-    store = deltas.run_delta_stream(spark, deltas.delta_stream(stream, F.lit("all"), [F.lit(1), *flags], rules),
-                                    warehouse, n)
-    sums = deltas.totals(spark, store, n).where(F.col("v0") > 0)
+    deltas.run_delta_stream(deltas.delta_stream(stream, F.lit("all"), [F.lit(1), *flags], rules), warehouse, n)
+    sums = deltas.totals(spark, warehouse, n).where(F.col("v0") > 0)
     wide = sums.groupBy().agg(
         F.coalesce(F.sum("v0"), F.lit(0)).cast("bigint").alias("total"),
         *[F.sum(f"v{i + 1}").alias(f"m{i}") for i in range(len(flags))],
@@ -86,15 +84,6 @@ def stream_regional_price_report(spark: SparkSession, landing_dir: str, territor
     """The regional report (exact medians) over the survivors of all rows read so far."""
     lookup = regions.region_lookup(territories)
 
-    def build(rows: DataFrame) -> DataFrame:
-        return report_ops.regional_stats(report_ops.with_region(report_ops.typed_listings(rows, rules), lookup, rules))
-
-    store = run_survivor_stream(spark, listing_stream(spark, landing_dir), warehouse, rules,
-                                on_refresh=refresh_report("regional_report", build))
-    out = _latest_or_build(store, "regional_report", current_survivors(spark, warehouse, rules), build)
-    return report_ops.order_report(out)
-
-
-def _latest_or_build(store: TableStore, name: str, current: DataFrame, build) -> DataFrame:
-    """The newest committed report, or one built now if no batch committed one."""
-    return store.read(name) if store.latest(name) else build(current)
+    run_survivor_stream(listing_stream(spark, landing_dir), warehouse, rules)
+    typed = report_ops.typed_listings(current_survivors(spark, warehouse, rules), rules)
+    return report_ops.regional_stats(report_ops.with_region(typed, lookup, rules))

@@ -6,17 +6,14 @@ tie-break, NULLs last); the remaining fields carry the row.  The state store
 therefore holds exactly one row per id, partial aggregation combines a hot
 id's rows map-side, and a late row that precedes the counted one replaces it.
 
-Each micro-batch emits the ids it changed; they are committed as one part of a
-``TableStore`` table keyed by batch id, so a replayed batch overwrites its own
-part.  After each trigger run the parts are compacted into a snapshot, and the
-current table is the minimum per id over the snapshot and the parts after it.
-Reports are refreshed from that table once per trigger run.
+Each micro-batch emits the ids it changed; they are stored as one partition per
+batch id, so a replayed batch overwrites its own.  The current table is the
+minimum per id over the partitions.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +22,10 @@ from pyspark.sql import types as T
 from parcela.operators.dedupe import order_columns
 from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources import LISTING_COLUMNS, LISTINGS_SCHEMA
-from parcela.sources.tables import TableStore
+from parcela.sources.storage import read_or_empty, replace_partitions
 
 _ORDER_FIELDS = "__order"
-VERSIONS = "survivor_versions"
-SNAPSHOT = "survivor_snapshot"
+SURVIVORS = "survivors"
 
 
 def survivor_struct(rules: Rules = DEFAULT_RULES) -> Column:
@@ -51,59 +47,26 @@ def _struct_schema(rules: Rules) -> T.StructType:
     return T.StructType([T.StructField("id", T.StringType()), T.StructField("s", s)])
 
 
-def _current_structs(store: TableStore, rules: Rules) -> DataFrame:
-    """(id, s) of every id: the minimum over the snapshot and newer batch parts."""
-    schema = _struct_schema(rules)
-    snap = store.latest(SNAPSHOT, reload_on_miss=False)
-    after = snap["fingerprint"] if snap else None
-    parts_schema = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
-    newer = store.read_parts(VERSIONS, parts_schema, "batch", after=after).select("id", "s")
-    rows = newer.unionByName(store.read(SNAPSHOT).select("id", "s")) if snap else newer
-    return rows.groupBy("id").agg(F.min("s").alias("s"))
-
-
-def compact(store: TableStore, rules: Rules = DEFAULT_RULES) -> None:
-    """Fold every committed batch part into a new snapshot."""
-    parts = [p for p in store.parts(VERSIONS) if p is not None]
-    snap = store.latest(SNAPSHOT, reload_on_miss=False)
-    if not parts or (snap and max(parts) <= snap["fingerprint"]):
-        return
-    store.write(_current_structs(store, rules), SNAPSHOT, fingerprint=max(parts))
-
-
-def run_survivor_stream(spark: SparkSession, stream: DataFrame, warehouse: str, rules: Rules = DEFAULT_RULES,
-                        on_refresh: Callable[[TableStore, DataFrame], None] | None = None) -> TableStore:
-    """Keep the survivor per id of ``stream`` in ``warehouse``: process what has
-    landed, stop, compact, then call ``on_refresh(store, current_rows)``."""
-    store = TableStore(spark, warehouse)
+def run_survivor_stream(stream: DataFrame, warehouse: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Keep the survivor per id of ``stream`` in ``warehouse``: process what has landed, then stop."""
     agg = stream.groupBy("id").agg(F.min(survivor_struct(rules)).alias("s"))
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        store.write_parts(batch.select("id", "s", F.lit(f"{batch_id:012d}").alias("batch")), VERSIONS,
-                          part_col="batch")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("id", "s", F.lit(batch_id).alias("batch"))
+        replace_partitions(rows, os.path.join(warehouse, SURVIVORS), "batch")
 
     query = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(warehouse, "_checkpoints", "survivors"))
-        .foreachBatch(commit)
+        .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    compact(store, rules)
-    if on_refresh is not None:
-        on_refresh(store, current_survivors(spark, warehouse, rules))
-    return store
 
 
 def current_survivors(spark: SparkSession, warehouse: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The current survivor rows (listing columns)."""
-    return _current_structs(TableStore(spark, warehouse), rules).select("s.row.*")
-
-
-def refresh_report(name: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[TableStore, DataFrame], None]:
-    """An ``on_refresh`` hook that recomputes report ``name`` from the current
-    survivors and commits it as the report's newest version."""
-    def hook(store: TableStore, current: DataFrame) -> None:
-        store.write(build(current), name)
-    return hook
+    """The current survivor rows (listing columns): the minimum per id over all batches."""
+    schema = T.StructType([*_struct_schema(rules).fields, T.StructField("batch", T.LongType())])
+    rows = read_or_empty(spark, os.path.join(warehouse, SURVIVORS), schema)
+    return rows.groupBy("id").agg(F.min("s").alias("s")).select("s.row.*")

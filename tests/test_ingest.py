@@ -17,21 +17,22 @@ def _decided(sql):
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_ingest_and_quarantine_partition_the_input(spark, folder, request, scratch):
     data = request.getfixturevalue(folder)
-    store = ingest.ingest_runs(spark, inputs.listings(spark, data), inputs.scrape_runs(spark, data), scratch)
-    assert_same(ingest.raw_table(store), ingest_sql.INGEST_SCRAPE_BATCHES_SQL, data)
-    assert_same(ingest.quarantine_table(store), ingest_sql.QUARANTINED_LISTINGS_SQL, data)
+    ingest.ingest_runs(spark, inputs.listings(spark, data), inputs.scrape_runs(spark, data), scratch)
+    assert_same(ingest.raw_table(spark, scratch), ingest_sql.INGEST_SCRAPE_BATCHES_SQL, data)
+    assert_same(ingest.quarantine_table(spark, scratch), ingest_sql.QUARANTINED_LISTINGS_SQL, data)
 
 
 def test_reloading_a_run_replaces_it(spark, odd, scratch):
     listings, runs = inputs.listings(spark, odd), inputs.scrape_runs(spark, odd)
-    store = ingest.ingest_runs(spark, listings, runs, scratch)
-    first = ingest.raw_table(store).count()
+    ingest.ingest_runs(spark, listings, runs, scratch)
+    first = ingest.raw_table(spark, scratch).count()
     one_run = listings.select("run_id").first().run_id
     ingest.ingest_runs(spark, listings.where(F.col("run_id") == one_run), runs, scratch)
-    assert ingest.raw_table(store).count() == first
-    assert_same(ingest.raw_table(store), ingest_sql.INGEST_SCRAPE_BATCHES_SQL, odd)
-    folders = {r.load_date for r in store.read_parts("raw", ingest.RAW_SCHEMA, "run_id").select("load_date").collect()}
-    assert folders and None not in folders
+    assert ingest.raw_table(spark, scratch).count() == first
+    assert_same(ingest.raw_table(spark, scratch), ingest_sql.INGEST_SCRAPE_BATCHES_SQL, odd)
+    moved = listings.where(F.col("run_id") == one_run).withColumn("ingested_at", F.expr("ingested_at + INTERVAL 90 DAYS"))
+    ingest.ingest_runs(spark, moved, runs, scratch)
+    assert ingest.raw_table(spark, scratch).count() == first
 
 
 def test_merge_unique_with_stop_and_resume(spark, odd, scratch):
@@ -68,15 +69,15 @@ def test_a_run_moves_between_the_tables_when_its_verdict_changes(spark, odd, scr
     held = lambda table: table.where(F.col("run_id") == one).count()
     accepted = ingest.ops.validate(rows, runs).where(F.col(ingest.ops.REASON).isNull()).count()
     for known, in_raw in ((others, 0), (runs, accepted), (others, 0)):
-        store = ingest.ingest_runs(spark, rows, known, scratch)
-        assert held(ingest.raw_table(store)) == in_raw
-        assert held(ingest.quarantine_table(store)) == rows.count() - in_raw
+        ingest.ingest_runs(spark, rows, known, scratch)
+        assert held(ingest.raw_table(spark, scratch)) == in_raw
+        assert held(ingest.quarantine_table(spark, scratch)) == rows.count() - in_raw
 
 
 def test_an_empty_run_id_is_stored_as_it_came(spark, odd, scratch):
     listings = inputs.listings(spark, odd).limit(6)
     mixed = listings.withColumn("run_id", F.lit("")).unionByName(
         listings.withColumn("run_id", F.lit(None).cast("string")))
-    store = ingest.ingest_runs(spark, mixed, inputs.scrape_runs(spark, odd), scratch)
-    counts = {r.run_id: r["count"] for r in ingest.quarantine_table(store).groupBy("run_id").count().collect()}
+    ingest.ingest_runs(spark, mixed, inputs.scrape_runs(spark, odd), scratch)
+    counts = {r.run_id: r["count"] for r in ingest.quarantine_table(spark, scratch).groupBy("run_id").count().collect()}
     assert counts == {"": 6, None: 6}

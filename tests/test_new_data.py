@@ -9,7 +9,7 @@ from parcela.functions.time import is_iso_datetime
 from parcela.operators.bands import sigma_clip_bands
 from parcela.operators.profile import sample_percent
 from parcela.plans import ingest, inputs, staged
-from parcela.sources.tables import TableStore
+from parcela.sources import catalog
 
 
 def _rows(df):
@@ -30,11 +30,12 @@ def test_staged_job_sees_added_files(spark, sf0001, scratch):
     folder = f"{scratch}/data"
     half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
     listings.where(half).write.parquet(f"{folder}/listings.parquet")
-    staged.run_staged_cleaning(spark, folder, f"{scratch}/out")
-    before = TableStore(spark, f"{scratch}/out").read("unique").count()
+    database = catalog.new_database(spark)
+    staged.run_staged_cleaning(spark, folder, database)
+    before = spark.table(f"{database}.unique_listings").count()
     listings.where(~half).write.mode("append").parquet(f"{folder}/listings.parquet")
-    staged.run_staged_cleaning(spark, folder, f"{scratch}/out")
-    after = TableStore(spark, f"{scratch}/out").read("unique").count()
+    staged.run_staged_cleaning(spark, folder, database)
+    after = spark.table(f"{database}.unique_listings").count()
     assert before < after == staged.unique_listings(spark, folder).count()
 
 

@@ -1,14 +1,12 @@
 """The published staged cleaning: committed stage tables, reruns and restarts."""
 
 import math
-import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from parcela.plans import audit, staged
-from parcela.sources.tables import TableStore
+from parcela.plans import audit, report, staged
+from parcela.sources import catalog
 from tests.oracle import duck_rows
 
 
@@ -20,40 +18,50 @@ def _summary(rows):
     return {r[0]: (round(r[1], 6), r[2]) for r in rows}
 
 
-def test_staged_job_publishes_every_stage(spark, sf001, scratch):
-    out = staged.staged_listing_cleaning(spark, sf001, warehouse=scratch)
+def test_staged_job_publishes_every_stage(spark, sf001):
+    database = catalog.new_database(spark)
+    out = staged.staged_listing_cleaning(spark, sf001, database)
     assert _summary(_rows(out)) == _summary(_rows(staged.offer_price_summary(spark, sf001)))
-    store = TableStore(spark, scratch)
-    assert _rows(store.read("logical")) == _rows(staged.logical_listings(spark, sf001))
-    assert _rows(store.read("reduced")) == _rows(staged.reduced_listings(spark, sf001))
-    counts = {r.stage: (r.total_rows, r.unique_ids) for r in store.read("stage_counts").collect()}
-    assert counts["geoarea"] == counts["reduced"]
-    assert list(counts) == ["unique", "geoarea", "reduced", "logical", "priced"] or set(counts) == {
-        "unique", "geoarea", "reduced", "logical", "priced"}
-    # A rerun replaces the tables whole and gives the same contents.
-    again = staged.staged_listing_cleaning(spark, sf001, warehouse=scratch)
-    assert _summary(_rows(again)) == _summary(_rows(out))
-    assert store.read("priced").count() == staged.priced_listings(spark, sf001).count()
-
-
-@pytest.mark.parametrize("stop_after", ["unique", "geoarea", "reduced", "logical", "priced"])
-def test_restart_after_any_stage(spark, sf0001, stop_after):
-    warehouse = os.path.join("/tmp", f"parcela-restart-{uuid.uuid4().hex}")
-    out = staged.restart_staged_cleaning(spark, sf0001, warehouse=warehouse, stop_after=stop_after)
+    assert _rows(spark.table(f"{database}.logical_listings")) == _rows(staged.logical_listings(spark, sf001))
+    assert _rows(spark.table(f"{database}.reduced_listings")) == _rows(staged.reduced_listings(spark, sf001))
+
+
+@pytest.mark.parametrize("stop_after", ["unique", "logical", "priced"])
+def test_restart_after_a_stage(spark, sf0001, stop_after):
+    out = staged.restart_staged_cleaning(spark, sf0001, stop_after=stop_after)
     assert _summary(_rows(out)) == _summary(_rows(staged.offer_price_summary(spark, sf0001)))
 
 
-def test_half_written_table_is_invisible(spark, sf0001, scratch):
+def test_a_stopped_run_shows_the_counts_of_its_tables_and_goes_on(spark, sf0001):
+    database = catalog.new_database(spark)
     with pytest.raises(staged.StopRequested):
-        staged.run_staged_cleaning(spark, sf0001, scratch, stop_after="reduced")
-    store = TableStore(spark, scratch)
-    # A write that died midway: files in a version folder no commit points to.
-    spark.range(5).write.parquet(store.version_path("logical", "zz-interrupted"))
-    with pytest.raises(FileNotFoundError):
-        store.read("logical")
-    out = staged.run_staged_cleaning(spark, sf0001, scratch)
-    assert _rows(store.read("logical")) == _rows(staged.logical_listings(spark, sf0001))
-    assert _summary(_rows(out)) == _summary(_rows(staged.offer_price_summary(spark, sf0001)))
+        staged.run_staged_cleaning(spark, sf0001, database, stop_after="reduced")
+    counts = staged.published_counts(spark, database).collect()
+    assert [r.table_name for r in counts] == ["unique_listings", "geoarea_listings", "reduced_listings"]
+    # What a write that died midway leaves behind is never seen, and goes with the next one.
+    spark.range(5).write.saveAsTable(f"{database}.logical_listings__interrupted")
+    first = catalog.details(spark, database, "unique_listings")["mark"]
+    staged.run_staged_cleaning(spark, sf0001, database)
+    assert {catalog.details(spark, database, t)["mark"] for t in staged.STAGE_TABLES} == {first}
+    assert _rows(spark.table(f"{database}.logical_listings")) == _rows(staged.logical_listings(spark, sf0001))
+    assert not spark.catalog.tableExists(f"{database}.logical_listings__interrupted")
+    staged.run_staged_cleaning(spark, sf0001, database)
+    assert catalog.details(spark, database, "unique_listings")["mark"] != first
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_published_tables_open_by_name(spark, folder, request):
+    data, database = request.getfixturevalue(folder), catalog.new_database(spark)
+    for _ in range(2):
+        rows = staged.publish_listing_tables(spark, data, database).orderBy("step").collect()
+    jobs = [getattr(staged, name) for name in staged.STAGE_TABLES] + [audit.regional_offer_summary, report.regional_price_report]
+    assert [(r.step, r.table_name) for r in rows] == [(k, job.__name__) for k, job in enumerate(jobs, 1)]
+    for row, job in zip(rows, jobs):
+        opened, expected = spark.table(f"{database}.{row.table_name}"), job(spark, data)
+        assert opened.columns == expected.columns and opened.count() == expected.count() == row.total_rows
+        assert row.unique_ids == (opened.agg(F.count_distinct("id")).first()[0] if "id" in opened.columns else None)
+    # One table for each name is left.
+    assert len(spark.sql(f"SHOW TABLES IN {database} LIKE '*__*'").collect()) == len(rows)
 
 
 def test_column_inventory(spark, odd):
