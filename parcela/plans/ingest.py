@@ -116,7 +116,7 @@ def _fold_runs(spark: SparkSession, listings: DataFrame, runs: DataFrame, wareho
     by id, and only parts with new rows are rewritten.  ``stop_after_runs``
     leaves the runs after the first few pending ones for the next call."""
     path, notes = os.path.join(warehouse, table), os.path.join(warehouse, f"{table}_merged_runs")
-    done = {r.run for r in read_or_empty(spark, notes, T.StructType.fromDDL("run string")).collect()}
+    done = {r.run for r in read_or_empty(spark, notes, "run string").collect()}
     pending = [run for run in run_order(listings, runs) if json.dumps(run) not in done][:stop_after_runs]
     stored = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
     part = F.pmod(F.xxhash64("id"), F.lit(STATE_PARTS)).cast("int").alias("part")

@@ -29,7 +29,7 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer.partitionBy(*columns).parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The folder's rows, or none if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
