@@ -21,6 +21,11 @@ def load_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_listings(spark, table_path(data_dir, "listings"))
 
 
+def preview_listings(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """A few raw listing rows, whichever Spark reads first, to see what a load looks like."""
+    return profile.preview(inputs.listings(spark, data_dir), rows)
+
+
 def load_territories_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """District and region names of the territory register, schema checked."""
     return load_territories(spark, table_path(data_dir, "territories")).select("okres_text", "kraj_text")

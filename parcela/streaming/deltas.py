@@ -1,120 +1,66 @@
-"""Reports maintained by deltas, for sums and counts over per-id survivors.
-
-Each listing id contributes one vector of whole numbers to one group (its
-survivor decides both, or contributes nothing).  ``applyInPandasWithState``
-keeps, per id, the survivor's order key and contribution in the state store;
-when a batch brings a row that precedes the survivor, it emits the retracted
-old contribution and the new one.  ``foreachBatch`` sums those deltas per
-group and stores them as one partition per batch id, so a replayed batch
-replaces its own deltas.  The report is the sum of all stored deltas,
-which is work proportional to the batches rather than to the table.
+"""Reports kept current by what each batch of listings changes.
+
+A listing adds rows of whole numbers to groups, and only its survivor counts.
+A streaming aggregation keeps the survivors and gives, per batch, those that it
+may have changed.  What these add now is stored as the batch's partition of
+``added``; taking away what their listings added last gives the batch's
+partition of ``changes``.  A report is the sum of all changes.  Both partitions
+follow from earlier batches alone, so a replayed batch replaces its own.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from parcela.operators.dedupe import order_columns
 from parcela.rules import DEFAULT_RULES, Rules
-from parcela.sources import LISTINGS_SCHEMA
+from parcela.sources.staging import drop_stage, stage_table
 from parcela.sources.storage import read_or_empty, replace_partitions
+from parcela.streaming.survivors import changed_survivors
 
-DELTAS = "summary_deltas"
-
-
-def _order_cols(rules: Rules) -> list[str]:
-    # Contributions depend on decided columns only, so rows tied on them are
-    # interchangeable here and the open columns need not reach Python.
-    return ["ingested_at", *order_columns(rules, whole_rows=False)]
-
-
-def _plain(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    return v.item() if hasattr(v, "item") else v
 
+def run_change_stream(stream: DataFrame, add: Callable[[DataFrame], DataFrame], keys: dict[str, str], values: list[str],
+                      warehouse: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Process what has landed, then return the sums of ``values`` by ``keys`` over everything read so far.
 
-def _same(a: pd.Series, b: pd.Series, cols: list[str]) -> bool:
-    return all(_plain(a[c]) == _plain(b[c]) for c in cols)
-
-
-def _first(frame: pd.DataFrame, cols: list[str]) -> pd.Series:
-    """The row that sorts first by ``cols`` ascending, missing values last."""
-    return frame.sort_values(cols, na_position="last", kind="mergesort").iloc[0]
-
-
-def delta_stream(stream: DataFrame, group: Column, values: list[Column], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per changed id and batch: (group, v0..vn) rows, +1 for the new
-    survivor's contribution and -1 times the retracted old one."""
-    cols = _order_cols(rules)
-    n = len(values)
-    prepared = stream.select(
-        F.coalesce(F.col("id"), F.lit("\u0000null")).alias("__key"),
-        *[F.col(c) for c in cols],
-        group.alias("g"),
-        *[v.cast("long").alias(f"v{i}") for i, v in enumerate(values)],
-    )
-    state_fields = [T.StructField(c, LISTINGS_SCHEMA[c].dataType) for c in cols]
-    state_fields += [T.StructField("g", T.StringType())] + [T.StructField(f"v{i}", T.LongType()) for i in range(n)]
-    state_schema = T.StructType(state_fields)
-    out_schema = T.StructType([T.StructField("g", T.StringType()), T.StructField("sign", T.LongType())]
-                              + [T.StructField(f"v{i}", T.LongType()) for i in range(n)])
-    keep = cols + ["g"] + [f"v{i}" for i in range(n)]
-
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for frame in frames:
-            cand = _first(frame[keep], cols)
-            best = cand if best is None else _first(pd.DataFrame([best, cand]), cols)
-        old = pd.Series(list(state.get), index=keep) if state.exists else None
-        if old is not None:
-            best = _first(pd.DataFrame([old, best]), cols)
-            if _same(best, old, cols):
-                return
-        state.update(tuple(_plain(best[c]) for c in keep))
-        rows = []
-        if old is not None and _plain(old["g"]) is not None:
-            rows.append([_plain(old["g"]), -1] + [_plain(old[f"v{i}"]) for i in range(n)])
-        if _plain(best["g"]) is not None:
-            rows.append([_plain(best["g"]), 1] + [_plain(best[f"v{i}"]) for i in range(n)])
-        if rows:
-            yield pd.DataFrame(rows, columns=["g", "sign"] + [f"v{i}" for i in range(n)])
-
-    return prepared.groupBy("__key").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def run_delta_stream(deltas: DataFrame, warehouse: str, n_values: int) -> None:
-    """Store each batch's summed deltas per group; process what has landed, then stop."""
+    ``add`` turns survivor rows into rows of id, the keys and the values: any
+    number for each listing.  ``keys`` gives the keys' types; values are whole
+    numbers, of which the first is 0 in the sums of groups that are gone."""
+    columns = ", ".join([*(f"{k} {kind}" for k, kind in keys.items()), *(f"{v} bigint" for v in values)])
+    added, changes = os.path.join(warehouse, "added"), os.path.join(warehouse, "changes")
+    spark = stream.sparkSession
+    sums = [F.sum(v).alias(v) for v in values]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("g").agg(
-            *[F.sum(F.col("sign") * F.col(f"v{i}")).alias(f"v{i}") for i in range(n_values)]
-        )
-        replace_partitions(summed.withColumn("batch", F.lit(batch_id)), os.path.join(warehouse, DELTAS), "batch")
+        # Both sides of the join read the batch, which the stream should compute once.
+        name = f"changed_listings_{uuid.uuid4().hex}"
+        rows = stage_table(batch.select("s.row.*"), name)
+        # A listing that adds nothing any more has a row without numbers.
+        listed = rows.select(F.col("id").alias("__id"))
+        now = listed.join(add(rows), F.col("__id").eqNullSafe(F.col("id")), "left").drop("id").withColumnRenamed("__id", "id")
+        replace_partitions(now.withColumn("batch", F.lit(batch_id)), added, "batch")
+        drop_stage(rows, name)
+
+        stored = read_or_empty(spark, added, f"id string, {columns}, batch bigint")
+        now = stored.where(F.col("batch") == batch_id)
+        ids = now.select(F.col("id").alias("__id")).distinct()
+        before = stored.where(F.col("batch") < batch_id).join(ids, F.col("id").eqNullSafe(F.col("__id")), "left_semi")
+        last = before.withColumn("__last", F.max("batch").over(Window.partitionBy("id"))).where("batch = __last")
+        gone = last.select(*keys, *((-F.col(v)).alias(v) for v in values))
+        change = now.select(*keys, *values).unionByName(gone).where(F.col(values[0]).isNotNull())
+        replace_partitions(change.groupBy(*keys).agg(*sums).withColumn("batch", F.lit(batch_id)), changes, "batch")
 
     query = (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", os.path.join(warehouse, "_checkpoints", "deltas"))
+        changed_survivors(stream, rules, whole_rows=False).writeStream.outputMode("update")
+        .option("checkpointLocation", os.path.join(warehouse, "_checkpoints", "changes"))
         .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def totals(spark: SparkSession, warehouse: str, n_values: int) -> DataFrame:
-    """The current sum of every stored delta per group."""
-    schema = T.StructType([T.StructField("g", T.StringType())]
-                          + [T.StructField(f"v{i}", T.LongType()) for i in range(n_values)]
-                          + [T.StructField("batch", T.LongType())])
-    parts = read_or_empty(spark, os.path.join(warehouse, DELTAS), schema)
-    return parts.groupBy("g").agg(*[F.sum(f"v{i}").alias(f"v{i}") for i in range(n_values)])
+    total = read_or_empty(spark, changes, f"{columns}, batch bigint").groupBy(*keys).agg(*sums)
+    return total.where(F.col(values[0]) > 0)

@@ -28,18 +28,26 @@ _ORDER_FIELDS = "__order"
 SURVIVORS = "survivors"
 
 
-def survivor_struct(rules: Rules = DEFAULT_RULES) -> Column:
-    """Struct ordering rows by the survivor rule, then carrying all columns."""
-    order_cols = ["ingested_at", *order_columns(rules, whole_rows=True)]
+def _order(rules: Rules, whole_rows: bool) -> list[str]:
+    return ["ingested_at", *order_columns(rules, whole_rows)]
+
+
+def _columns(rules: Rules, whole_rows: bool) -> list[str]:
+    """All listing columns, or only those that decide which row survives."""
+    return list(LISTING_COLUMNS) if whole_rows else ["id", *_order(rules, False)]
+
+
+def survivor_struct(rules: Rules = DEFAULT_RULES, whole_rows: bool = True) -> Column:
+    """Struct ordering rows by the survivor rule, then carrying the row."""
     fields = []
-    for i, c in enumerate(order_cols):
+    for i, c in enumerate(_order(rules, whole_rows)):
         fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"k{i}")]
-    return F.struct(F.struct(*fields).alias(_ORDER_FIELDS), F.struct(*LISTING_COLUMNS).alias("row"))
+    return F.struct(F.struct(*fields).alias(_ORDER_FIELDS), F.struct(*_columns(rules, whole_rows)).alias("row"))
 
 
 def _struct_schema(rules: Rules) -> T.StructType:
     order = T.StructType(
-        [f for i, c in enumerate(["ingested_at", *order_columns(rules, whole_rows=True)])
+        [f for i, c in enumerate(_order(rules, True))
          for f in (T.StructField(f"n{i}", T.BooleanType(), False),
                    T.StructField(f"k{i}", LISTINGS_SCHEMA[c].dataType))]
     )
@@ -47,16 +55,20 @@ def _struct_schema(rules: Rules) -> T.StructType:
     return T.StructType([T.StructField("id", T.StringType()), T.StructField("s", s)])
 
 
+def changed_survivors(stream: DataFrame, rules: Rules = DEFAULT_RULES, whole_rows: bool = True) -> DataFrame:
+    """id and survivor of every listing that a batch holds rows of."""
+    return stream.groupBy("id").agg(F.min(survivor_struct(rules, whole_rows)).alias("s"))
+
+
 def run_survivor_stream(stream: DataFrame, warehouse: str, rules: Rules = DEFAULT_RULES) -> None:
     """Keep the survivor per id of ``stream`` in ``warehouse``: process what has landed, then stop."""
-    agg = stream.groupBy("id").agg(F.min(survivor_struct(rules)).alias("s"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("id", "s", F.lit(batch_id).alias("batch"))
         replace_partitions(rows, os.path.join(warehouse, SURVIVORS), "batch")
 
     query = (
-        agg.writeStream.outputMode("update")
+        changed_survivors(stream, rules).writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(warehouse, "_checkpoints", "survivors"))
         .foreachBatch(store)
         .trigger(availableNow=True)
