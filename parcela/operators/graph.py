@@ -19,21 +19,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).distinct().checkpoint(eager=True)
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
+    # The first round needs no join: all labels are node ids still.
+    first = F.least(F.col("a"), F.min("b"))
+    labels = both.groupBy("a").agg(first.alias("label")).withColumnRenamed("a", "node").checkpoint(eager=True)
     while True:
         pulled = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
         proposal = pulled.groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("nl"))
-        step = labels.join(proposal, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
+        step = labels.join(proposal, "node").select("node", F.col("label").alias("old"), F.least("label", "nl").alias("label"))
         jumped = step.alias("s").join(
-            step.select(F.col("node").alias("ln"), F.col("label").alias("ll")), F.col("s.label") == F.col("ln"), "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            step.select(F.col("node").alias("ln"), F.col("label").alias("ll")), F.col("s.label") == F.col("ln")
+        ).select("node", "old", F.least("label", "ll").alias("label")).checkpoint(eager=True)
+        labels = jumped.drop("old")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
