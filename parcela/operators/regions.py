@@ -27,6 +27,14 @@ def region_lookup(territories: DataFrame) -> DataFrame:
     )
 
 
+def region_labels(territories: DataFrame) -> DataFrame:
+    """The lookup with upper-case regions and no spellings of districts, so that
+    a listing joins each region once however the register writes it."""
+    return region_lookup(territories).select(
+        F.lit(None).cast("string").alias("official_district"), "district_key", F.upper("region").alias("region")
+    ).distinct()
+
+
 def attach_region(df: DataFrame, lookup: DataFrame, key: str = "district_key") -> DataFrame:
     """Left join every lookup row with an equal key; unmatched rows keep a NULL
     official_district and region.  A key held by two lookup rows duplicates the

@@ -30,9 +30,11 @@ TYPED_COLUMNS = (
 )
 
 
-def typed_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, strict: bool = True) -> DataFrame:
+def typed_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, strict: bool = True,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """The report's typed row: renamed columns, parsed numbers and year,
-    aliased district and its join key; coordinates stay raw text."""
+    aliased district and its join key; coordinates stay raw text.  ``carry``
+    names further columns to keep as they are."""
     district = apply_aliases("data_district", rules)
     return df.select(
         F.col("id").alias("listing_id"),
@@ -46,6 +48,7 @@ def typed_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, strict: bool = T
         listing_district_key(district).alias("district_key"),
         F.col("data_gpsCoord_lat").alias("lat"),
         F.col("data_gpsCoord_lon").alias("lon"),
+        *carry,
     )
 
 

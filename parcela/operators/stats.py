@@ -42,15 +42,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], small: b
 
 def group_price_stats(df: DataFrame, keys: list[str], value: str,
                       mean: str | None = "avg_price_per_m2", median: str | None = "median_price_per_m2",
-                      count: str | None = None, accuracy: int = _ACCURACY) -> DataFrame:
+                      count: str | None = None, accuracy: int = _ACCURACY, sums: tuple[str, ...] = ()) -> DataFrame:
     """Per group of ``keys``: optional row count, exact mean and exact median of
-    ``value`` (both double).  ``count`` counts rows, NULL values included."""
+    ``value`` (both double).  ``count`` counts rows, NULL values included;
+    the columns ``sums`` are added up."""
     # The narrow (keys, value) rows are read by three passes; checkpointing them
     # once keeps the upstream plan (dedupe, joins) from running three times.
-    df = df.select(*keys, value).checkpoint(eager=True)
+    df = df.select(*keys, value, *sums).checkpoint(eager=True)
     v = F.col(value)
     margin = 2.0 / accuracy
-    aggs: list[Column] = [F.count(v).alias("__n")]
+    aggs: list[Column] = [F.count(v).alias("__n"), *(F.sum(c).alias(c) for c in sums)]
     if count:
         aggs.append(F.count(F.lit(1)).alias(count))
     if mean:

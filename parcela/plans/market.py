@@ -1,4 +1,4 @@
-"""Judging a listing by those around it."""
+"""Prices and sale times by neighbourhood, room layout and kind of property."""
 
 from __future__ import annotations
 
@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from parcela.functions import read_float
 from parcela.operators.clean import band_pred
 from parcela.operators.neighbours import nearest_similar
-from parcela.operators.report import eligible_priced
+from parcela.operators.regions import attach_region, region_labels
+from parcela.operators.report import eligible_priced, with_region
+from parcela.operators.sightings import market_spells
+from parcela.operators.stats import group_price_stats
+from parcela.operators.survival import survival_table
+from parcela.operators.tiles import on_tiles
+from parcela.operators.titles import titled_listings
+from parcela.plans import inputs
 from parcela.plans.report import typed_unique_listings
 from parcela.rules import DEFAULT_RULES, Rules
 
@@ -50,3 +57,44 @@ def rental_yield(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
         "farthest_m", "rent_per_m2",
         (100 * 12 * F.col("rent_per_m2") / F.col("price_per_m2").cast("double")).alias("yield_pct"),
     )
+
+
+def title_details(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Room layout and area as each listing's title states them, and the area to go by."""
+    rows = titled_listings(inputs.listings(spark, data_dir), rules)
+    return rows.select("listing_id", "area", "layout", "title_area", "best_area")
+
+
+def layout_price_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mean and exact median price per m2 by region, offer type, property type and room layout.
+
+    Listings whose own area is missing or implausible take part with the area
+    in their title; ``from_title`` counts them."""
+    titled = titled_listings(inputs.listings(spark, data_dir), rules)
+    own = F.coalesce(F.col("area").between(rules.area_low, rules.area_high), F.lit(False))
+    titled = titled.withColumn("from_title", (~own).cast("bigint")).withColumn("area", F.col("best_area"))
+    rows = with_region(titled, region_labels(inputs.territories(spark, data_dir)), rules)
+    keys = ["region", "offer_type", "property_type", "layout"]
+    return group_price_stats(rows, keys, "price_per_m2", count="listings", sums=("from_title",)).select(
+        *keys, "listings", "from_title", "avg_price_per_m2", "median_price_per_m2"
+    )
+
+
+def price_map_tiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES,
+                    zooms: range = range(6, 15)) -> DataFrame:
+    """Mean and exact median price per m2 of every tile of a web map, from the whole country to neighbourhoods."""
+    rows = eligible_priced(typed_unique_listings(spark, data_dir, rules), rules).select(
+        "offer_type", "property_type", "price_per_m2", read_float("lat").alias("lat"), read_float("lon").alias("lon")
+    )
+    keys = ["zoom", "x", "y", "offer_type", "property_type"]
+    return group_price_stats(on_tiles(rows, "lat", "lon", zooms), keys, "price_per_m2", count="listings").select(
+        *keys, "listings", "avg_price_per_m2", "median_price_per_m2"
+    )
+
+
+def time_on_market(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Share of listings still on offer after so many days, by region, offer type and property type."""
+    spells = market_spells(inputs.run_items(spark, data_dir), inputs.scrape_runs(spark, data_dir))
+    typed = typed_unique_listings(spark, data_dir, rules).select("listing_id", "offer_type", "property_type", "district_key")
+    placed = attach_region(spells.join(typed, "listing_id"), region_labels(inputs.territories(spark, data_dir)))
+    return survival_table(placed, ["region", "offer_type", "property_type"], "days", "withdrawn", "share_listed")

@@ -50,9 +50,7 @@ def regional_review_sample(spark: SparkSession, data_dir: str, rules: Rules = DE
                            seed: str = "1") -> DataFrame:
     """``n`` cleaned listings of every region and offer type, the same ones for the same seed."""
     rows = _stage(spark, data_dir, "logical", rules).where(F.col("id").isNotNull())
-    lookup = regions.region_lookup(inputs.territories(spark, data_dir))
-    # A listing counts once in a region that the register spells in several ways.
-    lookup = lookup.select("district_key", F.upper("region").alias("region"), F.lit(None).alias("official_district")).distinct()
+    lookup = regions.region_labels(inputs.territories(spark, data_dir))
     keyed = rows.withColumn("district_key", listing_district_key(apply_aliases("data_district", rules)))
     sample = smallest_digests(regions.attach_region(keyed, lookup), ["region", "data_offerType"], "id", n, seed)
     return sample.select("region", *rows.columns)

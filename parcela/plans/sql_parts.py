@@ -110,6 +110,11 @@ priced AS (
      OR (data_offerType = 'sale' AND ppm_micros BETWEEN 5000000000 AND 300000000000)
 )"""
 
+# What the regional report takes of the typed rows.
+ELIGIBLE = f"""property_type IN ('apartment', 'house') AND offer_type IN ('sale', 'rent')
+    AND area BETWEEN 16 AND 500 AND price IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+    AND {flt('lat')} BETWEEN 48.5 AND 51.1 AND {flt('lon')} BETWEEN 12.0 AND 18.9"""
+
 # Typed survivors over all rows and the region lookup, as CTEs.
 REPORT_CTES = f"""
 all_unique AS (
@@ -132,9 +137,7 @@ lookup AS (
 ),
 eligible AS (
   SELECT *, {micros('price', 'area')} AS ppm_micros FROM typed
-  WHERE property_type IN ('apartment', 'house') AND offer_type IN ('sale', 'rent')
-    AND area BETWEEN 16 AND 500 AND price IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
-    AND {flt('lat')} BETWEEN 48.5 AND 51.1 AND {flt('lon')} BETWEEN 12.0 AND 18.9
+  WHERE {ELIGIBLE}
 ),
 with_region AS (
   SELECT e.*, l.official_district, l.region FROM eligible e LEFT JOIN lookup l ON e.district_key = l.district_key

@@ -1,11 +1,15 @@
-"""Nearest similar listings against all pairs, in dense, sparse and crowded places."""
+"""Market reports against SQL, nearest listings also in dense, sparse and crowded places."""
 
 import math
 import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from parcela.functions.titles import room_layout, stated_area
 from parcela.operators import neighbours
+from parcela.operators.survival import survival_table
 from parcela.plans import market, market_sql
 from tests.oracle import assert_same
 
@@ -40,3 +44,42 @@ def test_search_in_crowded_and_empty_places(spark, monkeypatch):
         expected.update((a[0], k, i, m) for k, (m, i) in enumerate(near[:5], 1))
     found = neighbours.nearest_similar(table, table, ["kind"], 5, 0.2).collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+@pytest.mark.parametrize("name", ["title_details", "layout_price_report", "price_map_tiles", "time_on_market"])
+def test_reports_match_sql(spark, name, folder, request):
+    data = request.getfixturevalue(folder)
+    assert_same(getattr(market, name)(spark, data), getattr(market_sql, f"{name.upper()}_SQL"), data)
+
+
+def test_what_titles_state(spark):
+    # Invented titles.
+    titles = {
+        "Prodej bytu 3+1 120 m², Praha": ("3+1", 120),
+        "Byt 2 + KK, 1\u00a0250,5\u00a0m2": ("2+kk", 1251),
+        "Byt 12+1 a 4+kk5, 0.5 m²": (None, 1),
+        "3+kk 1.234,5 m² 70m²": ("3+kk", 70),
+        "Dům 1234 567 m² ": (None, 567),
+        "bez udání": (None, None),
+        "": (None, None),
+        None: (None, None),
+    }
+    rows = spark.createDataFrame([(t,) for t in titles], "t string")
+    found = rows.select("t", room_layout(F.col("t")).alias("l"), stated_area(F.col("t")).alias("a")).collect()
+    assert {r.t: (r.l, None if r.a is None else int(r.a)) for r in found} == titles
+
+
+def test_map_tiles_add_up_to_those_above(spark, sf0001):
+    tiles = market.price_map_tiles(spark, sf0001).collect()
+    below = {}
+    for t in tiles:
+        key = (t.zoom - 1, t.x // 2, t.y // 2, t.offer_type, t.property_type)
+        below[key] = below.get(key, 0) + t.listings
+    assert tiles and all(below[tuple(t[:5])] == t.listings for t in tiles if t.zoom < 14)
+
+
+def test_survival_counts_open_spells_up_to_their_length(spark):
+    spells = [("a", 2, True), ("a", 3, False), ("a", 5, True), ("a", 5, True), (None, 1, False), ("b", 0, True), ("b", 4, False)]
+    table = survival_table(spark.createDataFrame(spells, "g string, days int, gone boolean"), ["g"], "days", "gone", "left")
+    assert {tuple(r) for r in table.collect()} == {("a", 2, 4, 1, 0.75), ("a", 5, 2, 2, 0.0), ("b", 0, 2, 1, 0.5)}
