@@ -12,6 +12,7 @@ that no strict pattern covers.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Looser candidates: kind, pattern, and text that every match holds, if there is one.
 LOOSE = (
-    ("email", r"[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:[(\[]dot[)\]]|\.)\x20?[A-Za-z0-9-]++)++", "at"),
+    ("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:[(\[]dot[)\]]|\.)\x20?[A-Za-z0-9-]++)++", "at"),
     ("phone", r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])", "-"),
     ("id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-"),
     ("secret", r"(?<=[\"'])[A-Za-z0-9_/+=-]{16,}(?=[\"'])", None),
@@ -49,29 +50,56 @@ CONTEXT_CHARS = 24
 LABELERS = ("format", "known", "clue", "varied")
 
 
+def _running(items: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Each item combined with all items before it, as a running sum does, for any associative ``add``.
+
+    Every step looks twice as far back, so n items take about log2(n) passes
+    and no list is copied item by item."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(items), F.lit(1)))).cast("int"))
+
+    def look_back(items: Column, step: Column) -> Column:
+        back = F.pow(F.lit(2), step).cast("int")
+        return F.transform(items, lambda item, at: F.when(at >= back, add(F.get(items, at - back), item)).otherwise(item))
+
+    return F.aggregate(steps, items, look_back)
+
+
 def _spans(text: Column, kind: str, pattern: str, hint: str | None) -> Column:
     """All leftmost matches of a pattern: kind, start and end in code points, value, and the text just before."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     empty = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string,before:string>>)")
-    steps = F.zip_with(gaps, found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.length(step["value"])
-        span = F.struct(
-            F.lit(kind).alias("kind"),
-            start.alias("start"),
-            end.alias("end"),
-            step["value"].alias("value"),
-            F.substring(step["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-        )
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
-
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("out")), add, lambda s: s["out"])
+    ahead = lambda end, value, before: F.struct(end.alias("end"), value.alias("value"), before.alias("before"))
+    near = lambda gap: F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS)
+    steps = F.zip_with(gaps, found, lambda gap, value: ahead(F.length(gap) + F.length(value), value, near(gap)))
+    placed = _running(steps, lambda last, step: ahead(last["end"] + step["end"], step["value"], step["before"]))
+    spans = F.transform(
+        placed,
+        lambda s: F.struct(
+            F.lit(kind).alias("kind"), (s["end"] - F.length(s["value"])).alias("start"), s["end"], s["value"], s["before"]
+        ),
+    )
     return spans if hint is None else F.when(F.contains(text, F.lit(hint)), spans).otherwise(empty)
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that touch none of the others, by their end.
+
+    All are lined up, spans by their end and others by their start.  A span is
+    touched if one of the others before it reaches beyond the span's start."""
+    lined = lambda at, reach, span: F.struct(at.alias("at"), reach.alias("reach"), span.alias("span"))
+    nothing = F.lit(None).cast("struct<kind:string,start:int,end:int,value:string,before:string>")
+    queue = F.array_sort(
+        F.concat(
+            F.transform(spans, lambda s: lined(s["end"], F.lit(0), s)),
+            F.transform(others, lambda o: lined(o["start"], o["end"], nothing)),
+        )
+    )
+    reached = _running(queue, lambda last, item: lined(item["at"], F.greatest(last["reach"], item["reach"]), item["span"]))
+    free = F.filter(reached, lambda r: r["span"].isNotNull() & (r["reach"] <= r["span"]["start"]))
+    return F.when(F.size(spans) > 0, F.transform(free, lambda r: r["span"])).otherwise(spans)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -206,8 +234,7 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = read.select("key", strict_spans(F.col("text")).alias("base"), loose.alias("loose"))
     # Computed once: the votes are counted over all spans before any is judged.
     found = stored(found)
-    apart = lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    found = found.withColumn("loose", F.filter("loose", apart))
+    found = found.withColumn("loose", _apart(F.col("loose"), F.col("base")))
     votes = F.concat(
         F.transform("base", lambda s: _features(s, True)), F.transform("loose", lambda s: _features(s, False))
     )

@@ -4,6 +4,7 @@ Each source gets a mean repetition rate that brings its share of the output's
 bytes to its target weight.  A document's number of copies is the inverse of
 the Poisson distribution with that mean at a uniform number hashed from the
 document and a seed, so the same seed gives the same mixture on any cluster.
+A high rate is drawn in equal parts, as the sum of Poisson numbers is one too.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from parcela.llm.store import stored
 
 #: Above so many sources their rates are joined by shuffle, not broadcast.
 BROADCAST_SOURCES = 20_000
+#: The highest rate that is drawn at once.
+PART_RATE = 64.0
 
 
 def source_sizes(docs: DataFrame, source: str = "source", text: str = "text") -> DataFrame:
@@ -78,15 +81,18 @@ def mix_sources(
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     weight = known.where("bytes > 0").agg(F.sum("weight")).first()[0] or 0.0
     share = F.col("weight") / F.lit(float(weight) or 1.0) * F.lit(float(total)) / F.col("bytes")
-    rates = known.select(
-        F.col("source").alias("__source"),
-        poisson_steps(F.when(F.col("bytes") > 0, share).otherwise(F.lit(1.0)) * F.lit(float(epochs))).alias("__steps"),
-    )
+    rate = F.when(F.col("bytes") > 0, share).otherwise(F.lit(1.0)) * F.lit(float(epochs))
+    parts = F.greatest(F.ceil(rate / F.lit(PART_RATE)), F.lit(1)).cast("int")
+    rates = known.select(F.col("source").alias("__source"), parts.alias("__parts"), poisson_steps(rate / parts).alias("__steps"))
     if sizes.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    draw = F.shiftrightunsigned(F.xxhash64(key, text, F.lit(seed)), 11) / F.lit(float(1 << 53))
     counted = docs.join(rates, F.col(source).eqNullSafe(F.col("__source")))
-    copies = counted.withColumn("__n", F.size(F.filter("__steps", lambda p: p < draw))).where("__n > 0")
-    dealt = copies.drop("__source", "__steps").withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("__n"))))
+    counted = counted.withColumn("__hash", F.xxhash64(key, text, F.lit(seed)))
+    draw = lambda part: F.shiftrightunsigned(F.xxhash64("__hash", part), 11) / F.lit(float(1 << 53))
+    # For each part, the number of steps below its draw.
+    below = lambda n, u: n + F.size(F.filter("__steps", lambda p: p < u))
+    draws = F.transform(F.sequence(F.lit(1), F.col("__parts")), draw)
+    copies = counted.withColumn("__n", F.aggregate(draws, F.lit(0), below)).where("__n > 0")
+    dealt = copies.drop("__source", "__steps", "__parts", "__hash").withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("__n"))))
     place = F.xxhash64(F.lit(seed), copy, key, text)
     return dealt.drop("__n").withColumn("__place", place).repartition("__place").sortWithinPartitions("__place").drop("__place")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcela.llm import suffix_blocks
+from parcela.llm import personal_data, suffix_blocks
 from parcela.llm.chat_format import chat_digests, prefix_examples, read_back
 from parcela.llm.decontamination import contaminated, drop_contaminated
 from parcela.llm.language_model import score_texts
@@ -234,6 +234,36 @@ def test_shards_fit_their_limit(spark, docs, empty, limit):
     assert shard_documents(empty, limit).count() == 0
 
 
+def test_mixing_repeats_a_tiny_source_very_often(spark):
+    texts = [(k, "x" * 1000, "large") for k in range(100)] + [(100, "ab", "tiny"), (101, "cd", "tiny")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("large", 0.0), ("tiny", 1.0)], "source string, weight double")
+    # 100,004 bytes of output from 4 bytes, twenty times over.
+    counts = [r["count"] for r in mix_sources(rows, weights, epochs=20.0).groupBy("doc_id").count().collect()]
+    rate = 20 * 100_004 / 4
+    assert len(counts) == 2 and counts[0] != counts[1] and all(abs(n - rate) < 5 * math.sqrt(rate) for n in counts)
+
+
+def test_personal_spans_of_a_long_log(spark):
+    # Made-up addresses and numbers, and one very long word.
+    lines = [f"10.0.{k // 250}.{k % 250} 212-555-{k % 10000:04d} user{k}@example.org" for k in range(20_000)]
+    text = "é" + "\n".join(lines) + " at " + "a" * 300_000
+    got = personal_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    expected = [("email", m.start(), m.end()) for m in re.finditer(r"user\d+@example\.org", text)]
+    expected += [("ip", m.start(), m.end()) for m in re.finditer(r"10\.0\.\d+\.\d+", text)]
+    assert [(s.kind, s.start, s.end) for s in got.base] == expected
+
+
+def test_candidates_that_touch_strict_spans_are_left_out(spark):
+    rng = random.Random(8)
+    span = lambda: (lambda a: ("k", a, a + rng.randint(1, 6), "v", "b"))(rng.randint(0, 60))
+    kind = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
+    rows = [([span() for _ in range(rng.randint(0, 9))], [span() for _ in range(rng.randint(0, 9))]) for _ in range(200)]
+    table = spark.createDataFrame(rows, f"a {kind}, b {kind}")
+    for r in table.select("a", "b", personal_data._apart(F.col("a"), F.col("b")).alias("free")).collect():
+        assert sorted(r.free) == sorted(c for c in r.a if not any(b.start < c.end and c.start < b.end for b in r.b))
+
+
 def test_personal_spans(spark, empty):
     # Invented addresses and numbers.
     text = "é mail a.b@c.example.org, 10.0.0.256 1.2.3.4 card 4111 1111-1111 1111 call +1 (555) 010-9999."
