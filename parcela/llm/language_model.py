@@ -1,13 +1,15 @@
 """Scores of texts under a log-bilinear neural language model.
 
-Word counts come from all training texts.  The model predicts the next word's
-class - one of the most frequent words, or "rest" - from classes of the two
-words before it: its score is the product of a context vector, which is the sum
-of one vector per place, and the word's vector.  The vectors are trained in
-numpy with noise-contrastive estimation on counts of (context, word) over all
-training texts; these counts have a fixed size, whatever the corpus.  Matrix
-products over all contexts then normalise the probabilities.  A word of the
-rest takes its share of the rest's probability by its own count.
+Word counts come from all training texts.  The model predicts the next word
+from classes of the two words before it: its score is the product of a context
+vector, which is the sum of one vector per place, and the word's vector.  Both
+are trained in numpy with noise-contrastive estimation.  First come the context
+vectors and those of the most frequent words, from counts of (context, word) of
+a fixed size.  With the context vectors given, every further word is a problem
+of its own, so tasks that hold all occurrences of their words train these side
+by side: the vocabulary grows with the corpus.  Matrix products over all
+contexts normalise the probabilities, first those of the frequent words and of
+the rest as a whole, then those within the rest.
 """
 
 from __future__ import annotations
@@ -24,16 +26,19 @@ from parcela.llm.exchange import PIECES, bucket_count, hashes_of, owners_of, pac
 from parcela.llm.store import stored
 from parcela.llm.words import Texts, slices
 
-#: Words with a vector of their own, words that make a context class of their own, and classes of all other words.
+#: Words trained together with the contexts, words that make a context class of their own, and classes of all other words.
 OUTPUTS, CONTEXT_WORDS, ENDINGS, FAR_ENDINGS = 2047, 40, 23, 15
 NEAR, FAR = CONTEXT_WORDS + ENDINGS + 1, FAR_ENDINGS + 1
-#: Words whose counts are sent to every task; the others' counts are exchanged.
+#: Words among which the most frequent ones are looked for.
 COMMON_WORDS = 1 << 16
+#: Words seen less often than this keep the same share in every context; words trained at once, and steps.
+LEAST_SEEN, TOGETHER, WORD_STEPS = 10, 1024, 10
 DIMENSIONS, STEPS, RATE, NOISE, PRIOR = 24, 300, 0.05, 10, 10
 END = np.uint64(0x656E640000000000)
 
 _PIECES = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("hashes", pa.binary()), ("owners", pa.binary()), ("head", pa.binary())])
 _COUNTS = pa.schema([("word", pa.int64()), ("count", pa.int64()), ("tokens", pa.int64()), ("words", pa.int64())])
+_SCORED = pa.schema([*_PIECES, ("scores", pa.binary()), ("mass", pa.list_(pa.float64()))])
 _HEAD = np.dtype([("id", "i8"), ("null", "?"), ("held", "?"), ("tokens", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
 
 
@@ -134,8 +139,8 @@ def count_contexts(docs: DataFrame, outputs: np.ndarray, near: np.ndarray, bucke
     return out.reshape(NEAR * FAR, -1)
 
 
-def train(counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Log10 probability of every output in every context, from their joint counts.
+def train(counts: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of every output in every context, and the contexts' vectors, from their joint counts.
 
     Noise-contrastive estimation tells seen words from NOISE draws of the
     unigram distribution; as all counts are at hand, each step uses the
@@ -167,9 +172,61 @@ def train(counts: np.ndarray, seed: int = 0) -> np.ndarray:
             m[1] += 0.01 * (g * g - m[1])
             p += RATE * (1 - step / (STEPS + 1)) * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
     one, two, words, bias = parts
-    scores = (one[near] + two[far]) @ words.T + bias
+    context = one[near] + two[far]
+    scores = context @ words.T + bias
     top = scores.max(1, keepdims=True)
-    return (scores - top - np.log(np.exp(scores - top).sum(1, keepdims=True))) / np.log(10)
+    return (scores - top - np.log(np.exp(scores - top).sum(1, keepdims=True))) / np.log(10), context
+
+
+def train_words(seen: np.ndarray, contexts: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Scores (words x contexts) of words whose counts in each context are ``seen``, for given context vectors.
+
+    ``weight`` counts all tokens after each context.  The scores are natural
+    logarithms of probabilities, up to a factor that normalises each context.
+    Steps follow the curvature of the noise-contrastive objective at the words'
+    overall shares, and change no score by more than one.
+    """
+    share = weight / max(weight.sum(), 1)
+    middle = contexts - share @ contexts
+    features = np.concatenate((middle, np.ones((len(middle), 1))), 1)
+    values, basis = np.linalg.eigh((features * share[:, None]).T @ features)
+    features = (features @ basis).astype(np.float32)
+    total = seen.sum(1, keepdims=True)
+    noise = (NOISE * total * share).astype(np.float32)
+    curve = total * np.maximum(values, 0) * NOISE / (NOISE + 1) + PRIOR
+    start = np.log(total / max(weight.sum(), 1)).astype(np.float32)
+    vectors, change = np.zeros((len(seen), features.shape[1]), np.float32), np.zeros(seen.shape, np.float32)
+    for _ in range(WORD_STEPS):
+        real = 1 / (1 + NOISE * np.exp(-change))
+        step = (((seen - (seen + noise) * real) @ features - PRIOR * vectors) / curve).astype(np.float32)
+        moved = step @ features.T
+        size = 1 / np.maximum(np.abs(moved).max(1, keepdims=True), 1)
+        vectors += size * step
+        change += size * moved
+    return start + change
+
+
+def score_rest(words: np.ndarray, contexts: np.ndarray, taught: np.ndarray, vectors: np.ndarray, weight: np.ndarray,
+               whole: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count and score of every occurrence of some words, and what the words' probabilities sum to in each context.
+
+    ``words`` are numbers from 0; ``whole`` is what the overall shares of all words are counted in."""
+    counts = np.bincount(words, taught).astype(np.int64) if len(words) else np.zeros(0, np.int64)
+    scores = np.log((counts + 0.5) / whole).astype(np.float32)[words]
+    often = np.flatnonzero(counts >= LEAST_SEEN)
+    # Words that only stand in texts held out have no part in the sum.
+    mass = np.full(len(weight), (counts[(counts > 0) & (counts < LEAST_SEEN)] + 0.5).sum() / whole)
+    order = np.argsort(words, kind="stable")
+    begin = np.concatenate(([0], np.cumsum(np.bincount(words, minlength=len(counts)))))
+    for at in range(0, len(often), TOGETHER):
+        own = often[at : at + TOGETHER]
+        places = np.concatenate([order[begin[w] : begin[w + 1]] for w in own])
+        cell = np.repeat(np.arange(len(own)), begin[own + 1] - begin[own]) * len(weight) + contexts[places]
+        seen = np.bincount(cell, taught[places], len(own) * len(weight)).reshape(len(own), -1)
+        found = train_words(seen.astype(np.float32), vectors, weight)
+        mass += np.exp(found.astype(np.float64)).sum(0)
+        scores[places] = found.ravel()[cell]
+    return counts[words], scores, mass
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -196,11 +253,11 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     counts = counts.sort_values(["count", "word"], ascending=[False, True])
     words, often = counts["word"].to_numpy(np.int64).view(np.uint64), counts["count"].to_numpy(np.int64)
     outputs, near = np.sort(words[:OUTPUTS]), np.sort(words[:CONTEXT_WORDS])
-    rest = np.log10(max(tokens - int(often[:OUTPUTS].sum()), 0) + 0.5 * (max(distinct - OUTPUTS, 0) + 1))
-    table = train(count_contexts(taught, outputs, near, buckets)).astype(np.float32)
-    order = np.argsort(words)
-    common, common_logs = words[order], np.log10(often[order] + 0.5)
-    whole = np.log10(tokens + 0.5 * (distinct + 1))
+    joint = count_contexts(taught, outputs, near, buckets)
+    table, vectors = train(joint)
+    table, weight = table.astype(np.float32), joint.sum(1)
+    output_logs = np.append(np.log10(often[:OUTPUTS][np.argsort(words[:OUTPUTS])] + 0.5), 0.0)
+    whole = tokens + 0.5 * (distinct + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch_id = TaskContext.get().partitionId() << 32
@@ -208,10 +265,10 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             batch_id += 1
             found = _Tokens(batch["text"])
             full, found.hashes = found.hashes, _short(found.hashes, buckets)
-            place, known = _find(common, found.hashes)
-            logs = np.where(known, common_logs[place] if len(common) else 0.0, 0.0)
-            output, own = _find(outputs, found.hashes)
-            score = table[found.contexts(near), np.where(own, output, len(outputs))] + np.where(own, 0.0, logs - rest)
+            output, known = _find(outputs, found.hashes)
+            output = np.where(known, output, len(outputs))
+            context = found.contexts(near)
+            logs, score = output_logs[output], table[context, output]
             head = np.zeros(found.count, _HEAD)
             head["id"] = batch["id"].fill_null(0).to_numpy()
             head["null"] = batch["id"].is_null().to_numpy(zero_copy_only=False)
@@ -221,35 +278,46 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             rare = ~known
             taught = ~head["held"][found.owners[rare]]
             rows = [(batch_id % buckets, batch_id, b"", b"\2", head.tobytes())]
-            rows += [(*r, None) for r in pack(batch_id, full[rare], 2 * found.owners[rare] + taught, buckets)]
+            owners = 2 * (found.owners[rare] * len(weight) + context[rare]) + taught
+            rows += [(*r, None) for r in pack(batch_id, full[rare], owners, buckets)]
             yield rows_to_batch(rows, _PIECES)
 
     def count(table: pa.Table) -> pa.Table:
         pieces = [hashes_of(p) for p in table["hashes"].to_pylist()]
         owners = [owners_of(p) for p in table["owners"].to_pylist()]
         _, place = np.unique(np.concatenate(pieces), return_inverse=True)
-        counts = np.bincount(place, np.concatenate(owners) & 1)[place].astype(np.uint32) if len(place) else np.zeros(0, np.uint32)
-        cuts = np.cumsum([0, *map(len, pieces)])
+        every = np.concatenate(owners)
+        counts, scores, mass = score_rest(place, (every >> 1) % len(weight), every & 1, vectors, weight, whole)
+        counts, cuts = counts.astype(np.uint32), np.cumsum([0, *map(len, pieces)])
         rows = [
-            (0, batch, counts[a:b].tobytes(), (own >> 1).astype(np.uint32).tobytes(), head)
+            (0, batch, counts[a:b].tobytes(), (own >> 1).astype(np.uint32).tobytes(), head, scores[a:b].tobytes(), None)
             for batch, a, b, own, head in zip(table["batch"].to_pylist(), cuts, cuts[1:], owners, table["head"].to_pylist())
         ]
-        return pa.Table.from_batches([rows_to_batch(rows, _PIECES)])
+        rows.append((None, None, None, None, None, None, mass.tolist()))
+        return pa.Table.from_batches([rows_to_batch(rows, _SCORED)])
 
     def gather(table: pa.Table) -> pa.Table:
         head = np.frombuffer(next(h for h in table["head"].to_pylist() if h is not None), _HEAD).copy()
         counts = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32)
-        owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.uint32)
+        scores = np.frombuffer(b"".join(table["scores"].to_pylist()), np.float32)
+        owners, contexts = np.divmod(np.frombuffer(b"".join(table["owners"].to_pylist()), np.uint32), len(weight))
         logs = np.log10(counts + 0.5)
         head["known"] += np.bincount(owners, counts > 0, len(head)).astype(np.int64)
-        head["base"] += np.bincount(owners, logs, len(head)) - head["tokens"] * whole
-        head["score"] += np.bincount(owners, logs, len(head))
+        head["base"] += np.bincount(owners, logs, len(head)) - head["tokens"] * np.log10(whole)
+        head["score"] += np.bincount(owners, scores / np.log(10) - rest[contexts], len(head))
         columns = [pa.array(head["id"], mask=head["null"]), *(pa.array(head[c]) for c in ("held", "tokens", "known", "base", "score"))]
         return pa.table(columns, names=["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     pieces = read.mapInArrow(send, f"{PIECES}, head binary")
-    counted = pieces.groupBy("bucket").applyInArrow(count, f"{PIECES}, head binary")
-    scored = counted.groupBy("batch").applyInArrow(
+    counted = stored(
+        pieces.groupBy("bucket").applyInArrow(count, f"{PIECES}, head binary, scores binary, mass array<double>")
+    )
+    # Any word that was never seen shares half a count.
+    rest = np.full(len(weight), 0.5 / whole)
+    for row in counted.select(F.posexplode("mass")).groupBy("pos").agg(F.sum("col").alias("mass")).collect():
+        rest[row["pos"]] += row["mass"]
+    rest = np.log10(rest)
+    scored = counted.where(F.col("batch").isNotNull()).drop("mass").groupBy("batch").applyInArrow(
         gather, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcela.llm import personal_data, suffix_blocks
+from parcela.llm import language_model, personal_data, suffix_blocks
 from parcela.llm.chat_format import chat_digests, prefix_examples, read_back
 from parcela.llm.decontamination import contaminated, drop_contaminated
 from parcela.llm.language_model import score_texts
@@ -212,6 +212,35 @@ def test_decontamination_finds_reordered_passages(spark, docs, empty):
     assert contaminated(empty, tests).count() == 0
 
 
+def test_language_model_learns_words_outside_the_most_frequent(spark, monkeypatch):
+    # Each of ten frequent words is followed by thirty words of its own.
+    monkeypatch.setattr(language_model, "OUTPUTS", 100)
+    rng = random.Random(6)
+    pair = lambda: (lambda k: f"lead{k} w{k}x{rng.randrange(30)}")(rng.randrange(10))
+    rows = spark.createDataFrame([(k, " ".join(pair() for _ in range(100))) for k in range(400)], "doc_id long, text string")
+    held = [r for r in score_texts(rows).collect() if r.held_out]
+    gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    # Knowing the word before saves one decimal digit for half of the tokens.
+    assert 0.45 < gain
+
+
+def test_probabilities_within_the_rest_follow_the_counts():
+    rng = np.random.default_rng(1)
+    vectors, weight = rng.normal(0, 1, (6, 3)), np.array([500, 400, 300, 200, 100, 50])
+    real = np.exp(vectors @ rng.normal(0, 0.7, (3, 40)))
+    chances = real / real.sum(1, keepdims=True)
+    contexts = np.repeat(np.arange(6), 100 * weight)
+    words = np.concatenate([rng.choice(40, 100 * n, p=p) for n, p in zip(weight, chances)])
+    words, taught = np.unique(words, return_inverse=True)[1], np.ones(len(words), np.int64)
+    _, scores, mass = language_model.score_rest(words, contexts, taught, vectors, 100 * weight, float(len(words)))
+    table = {(c, w): math.exp(s) / mass[c] for c, w, s in zip(contexts, words, scores)}
+    assert all(abs(sum(p for (d, _), p in table.items() if d == c) - 1) < 0.01 for c in range(6))
+    # Almost all that the contexts tell about the words is learnt.
+    share = np.bincount(words) / len(words)
+    told = lambda chance: np.mean([math.log(chance(c, w) / share[w]) for c, w in zip(contexts, words)])
+    assert told(lambda c, w: table[c, w]) > 0.95 * told(lambda c, w: chances[c, w]) > 0
+
+
 def test_mixing_reaches_target_shares(spark, empty):
     rows = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("12345678").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
     weights = spark.createDataFrame([("small", 1.0), ("large", 1.0)], "source string, weight double")
