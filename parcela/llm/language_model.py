@@ -296,6 +296,12 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         rows.append((None, None, None, None, None, None, mass.tolist()))
         return pa.Table.from_batches([rows_to_batch(rows, _SCORED)])
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(weight))
+        for batch in batches:
+            total += batch["mass"].flatten().to_numpy().reshape(-1, len(weight)).sum(0)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], names=["mass"])
+
     def gather(table: pa.Table) -> pa.Table:
         head = np.frombuffer(next(h for h in table["head"].to_pylist() if h is not None), _HEAD).copy()
         counts = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32)
@@ -313,10 +319,8 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         pieces.groupBy("bucket").applyInArrow(count, f"{PIECES}, head binary, scores binary, mass array<double>")
     )
     # Any word that was never seen shares half a count.
-    rest = np.full(len(weight), 0.5 / whole)
-    for row in counted.select(F.posexplode("mass")).groupBy("pos").agg(F.sum("col").alias("mass")).collect():
-        rest[row["pos"]] += row["mass"]
-    rest = np.log10(rest)
+    parts = counted.where(F.col("mass").isNotNull()).select("mass").coalesce(32).mapInArrow(add, "mass array<double>")
+    rest = np.log10(sum((np.array(row["mass"]) for row in parts.collect()), np.full(len(weight), 0.5 / whole)))
     scored = counted.where(F.col("batch").isNotNull()).drop("mass").groupBy("batch").applyInArrow(
         gather, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
