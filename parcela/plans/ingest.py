@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ STATE_SCHEMA = T.StructType(
 )
 #: Parts of a one-row-per-listing table; a load rewrites those that hold its listings.
 STATE_PARTS = 16
+#: A load of many waiting runs brings so many times the rows that the table was made from.
+LOAD_GROWTH = 7
 
 
 def _stored_run() -> Column:
@@ -94,6 +97,25 @@ def quarantined_listings(spark: SparkSession, data_dir: str, warehouse: str | No
     return quarantine_table(spark, warehouse)
 
 
+def _rows_of(run: tuple[str | None, str]) -> int:
+    """The number of rows in a run's mark."""
+    return int(run[1].split("-")[0])
+
+
+def loads(pending: list[tuple[str | None, str]], held: int, least_runs: int) -> Iterator[list[tuple[str | None, str]]]:
+    """Successive runs, cut so that rewriting a table made from ``held`` rows stays a small part of each load."""
+    load, rows = [], 0
+    for run in pending:
+        load.append(run)
+        rows += _rows_of(run)
+        if len(load) >= least_runs and rows >= LOAD_GROWTH * held:
+            yield load
+            held += rows
+            load, rows = [], 0
+    if load:
+        yield load
+
+
 def run_order(listings: DataFrame, runs: DataFrame) -> list[tuple[str | None, str]]:
     """Run ids of the listing rows, by run start then run id (unknown runs last).
 
@@ -110,9 +132,10 @@ def _fold_runs(spark: SparkSession, listings: DataFrame, runs: DataFrame, wareho
                schema: T.StructType, fold, stop_after_runs: int | None = None, runs_per_load: int = 50) -> DataFrame:
     """Fold the rows of new runs, and of runs that got more rows, into ``table``.
 
-    Runs are folded in order, ``runs_per_load`` at a time; each load is noted
-    when it is complete, so a stopped job goes on with the first run that is
-    not.  Folding a row again changes nothing.  Listings are dealt into parts
+    Runs are folded in order, at least ``runs_per_load`` at a time and more as
+    the table grows, so that a long backlog rewrites it few times; each load is
+    noted when it is complete, so a stopped job goes on with the first run that
+    is not.  Folding a row again changes nothing.  Listings are dealt into parts
     by id, and only parts with new rows are rewritten.  ``stop_after_runs``
     leaves the runs after the first few pending ones for the next call."""
     path, notes = os.path.join(warehouse, table), os.path.join(warehouse, f"{table}_merged_runs")
@@ -120,8 +143,7 @@ def _fold_runs(spark: SparkSession, listings: DataFrame, runs: DataFrame, wareho
     pending = [run for run in run_order(listings, runs) if json.dumps(run) not in done][:stop_after_runs]
     stored = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
     part = F.pmod(F.xxhash64("id"), F.lit(STATE_PARTS)).cast("int").alias("part")
-    for at in range(0, len(pending), runs_per_load):
-        load = pending[at : at + runs_per_load]
+    for load in loads(pending, sum(_rows_of(json.loads(run)) for run in done), runs_per_load):
         named = [run for run, _ in load if run is not None]
         batch = listings.where(F.coalesce(F.col("run_id").isin(named), F.lit(len(named) < len(load))))
         touched = [r.part for r in batch.select(part).distinct().collect()]

@@ -81,3 +81,13 @@ def test_an_empty_run_id_is_stored_as_it_came(spark, odd, scratch):
     ingest.ingest_runs(spark, mixed, inputs.scrape_runs(spark, odd), scratch)
     counts = {r.run_id: r["count"] for r in ingest.quarantine_table(spark, scratch).groupBy("run_id").count().collect()}
     assert counts == {"": 6, None: 6}
+
+
+def test_a_long_backlog_rewrites_the_table_few_times():
+    pending = [(f"run{i}", "100-7") for i in range(10_000)]
+    cut = list(ingest.loads(pending, 0, 50))
+    assert [run for load in cut for run in load] == pending and len(cut) > 2
+    held = [100 * sum(map(len, cut[:k])) for k in range(len(cut))]
+    assert sum(held) < 100 * len(pending)
+    # A single new run does not wait for others.
+    assert list(ingest.loads(pending[:1], 1_000_000, 50)) == [pending[:1]]
