@@ -51,3 +51,22 @@ def dedupe_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, key: str = "id"
     when the caller returns entire rows; a caller that keeps only decided
     columns leaves it off, so the open columns are pruned from the scan."""
     return first_per_key(df, key, survivor_order(rules, whole_rows=whole_rows))
+
+
+def survivor_struct(columns: list[str], rules: Rules = DEFAULT_RULES, latest: bool = False,
+                    whole_rows: bool = True) -> Column:
+    """``columns`` as one struct whose minimum is the survivor; each value is in it once.
+
+    For aggregates that must keep the row they pick; ``struct_columns`` reads
+    it back.  ``columns`` include those that decide the order."""
+    fields = []
+    for c in dict.fromkeys(["ingested_at", *order_columns(rules, whole_rows), *columns]):
+        value = -F.unix_micros(c) if latest and c == "ingested_at" else F.col(c)
+        fields += [F.col(c).isNull().alias(f"no_{c}"), value.alias(c)]
+    return F.struct(*fields)
+
+
+def struct_columns(struct: str, columns: list[str], latest: bool = False) -> list[Column]:
+    """The columns of a row kept by ``survivor_struct``."""
+    read = lambda c: F.timestamp_micros(-F.col(f"{struct}.{c}")) if latest and c == "ingested_at" else F.col(f"{struct}.{c}")
+    return [read(c).alias(c) for c in columns]

@@ -8,11 +8,11 @@ applied in any grouping, and applying a batch twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcela.functions import WHITESPACE
-from parcela.operators.dedupe import dedupe_listings, order_columns
+from parcela.operators.dedupe import dedupe_listings, struct_columns, survivor_struct
 from parcela.operators.sizing import broadcast_if_small
 from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources import LISTING_COLUMNS
@@ -30,10 +30,6 @@ def validate(listings: DataFrame, runs: DataFrame) -> DataFrame:
     return tagged.withColumn(REASON, reason).drop("__known")
 
 
-def _ordered_key(cols: list[Column]) -> Column:
-    return F.struct(*[f for i, c in enumerate(cols) for f in (c.isNull().alias(f"n{i}"), c.alias(f"v{i}"))])
-
-
 def merge_first_loaded(state: DataFrame, batch: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One survivor per id over the state and the batch (first-loaded rule)."""
     return dedupe_listings(state.select(*LISTING_COLUMNS).unionByName(batch.select(*LISTING_COLUMNS)), rules,
@@ -55,11 +51,9 @@ def upsert_latest(state: DataFrame, batch: DataFrame, rules: Rules = DEFAULT_RUL
 
     One aggregate with partial aggregation, so a hot id is combined map-side."""
     rows = state.unionByName(latest_state_rows(batch))
-    key = _ordered_key(
-        [-F.unix_micros("ingested_at")] + [F.col(c) for c in order_columns(rules, whole_rows=True)]
-    )
+    kept = [c for c in LISTING_COLUMNS if c != "id"]
     return rows.groupBy("id").agg(
-        F.min_by(F.struct(*[c for c in LISTING_COLUMNS if c != "id"]), key).alias("__row"),
+        F.min(survivor_struct(kept, rules, latest=True)).alias("__row"),
         F.min("first_ingested_at").alias("first_ingested_at"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("run_ids")))).alias("run_ids"),
-    ).select("id", "__row.*", "first_ingested_at", "run_ids")
+    ).select("id", *struct_columns("__row", kept, latest=True), "first_ingested_at", "run_ids")

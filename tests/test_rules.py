@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from parcela.functions import created_year, listing_district_key, apply_aliases, number, read_float
 from parcela.operators import clean, profile, regions
-from parcela.operators.dedupe import dedupe_listings
+from parcela.operators.dedupe import dedupe_listings, struct_columns, survivor_struct
+from parcela.plans import inputs
 from parcela.sources import LISTINGS_SCHEMA
 
 
@@ -171,3 +172,14 @@ def test_stage_table_and_preview(spark):
     assert profile.distinct_values(staged, "n").count() == 10
     assert 0 <= profile.sample_percent(staged, 50, seed=1).count() <= 10
     drop_stage(staged, "numbers")
+
+
+@pytest.mark.parametrize("latest", [False, True])
+def test_a_kept_survivor_holds_each_value_once(spark, odd, latest):
+    listings = inputs.listings(spark, odd)
+    kept = [c for c in listings.columns if c != "id"]
+    rows = listings.select("id", survivor_struct(kept, latest=latest).alias("s"))
+    values = [name for name in rows.schema["s"].dataType.names if not name.startswith("no_")]
+    assert sorted(values) == sorted(kept)
+    back = rows.select("id", *struct_columns("s", kept, latest))
+    assert back.exceptAll(listings).isEmpty() and listings.exceptAll(back).isEmpty()
