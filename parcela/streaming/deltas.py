@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources.staging import drop_stage, stage_table
 from parcela.sources.storage import read_or_empty, replace_partitions
-from parcela.streaming.survivors import changed_survivors
+from parcela.streaming.survivors import changed_survivors, survivor_rows
 
 
 def run_change_stream(stream: DataFrame, add: Callable[[DataFrame], DataFrame], keys: dict[str, str], values: list[str],
@@ -38,7 +38,7 @@ def run_change_stream(stream: DataFrame, add: Callable[[DataFrame], DataFrame],
     def store(batch: DataFrame, batch_id: int) -> None:
         # Both sides of the join read the batch, which the stream should compute once.
         name = f"changed_listings_{uuid.uuid4().hex}"
-        rows = stage_table(batch.select("s.row.*"), name)
+        rows = stage_table(survivor_rows(batch), name)
         # A listing that adds nothing any more has a row without numbers.
         listed = rows.select(F.col("id").alias("__id"))
         now = listed.join(add(rows), F.col("__id").eqNullSafe(F.col("id")), "left").drop("id").withColumnRenamed("__id", "id")

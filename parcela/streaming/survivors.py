@@ -2,7 +2,7 @@
 
 A streaming aggregation keeps, per listing id, the minimum of a struct whose
 leading fields encode the survivor order (earliest load, then the text
-tie-break, NULLs last); the remaining fields carry the row.  The state store
+tie-break, NULLs last) and which holds each value of the row once.  The state store
 therefore holds exactly one row per id, partial aggregation combines a hot
 id's rows map-side, and a late row that precedes the counted one replaces it.
 
@@ -15,49 +15,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from parcela.operators.dedupe import order_columns
+from parcela.operators.dedupe import survivor_struct
 from parcela.rules import DEFAULT_RULES, Rules
 from parcela.sources import LISTING_COLUMNS, LISTINGS_SCHEMA
 from parcela.sources.storage import read_or_empty, replace_partitions
 
-_ORDER_FIELDS = "__order"
 SURVIVORS = "survivors"
+_KEPT = [c for c in LISTING_COLUMNS if c != "id"]
 
 
-def _order(rules: Rules, whole_rows: bool) -> list[str]:
-    return ["ingested_at", *order_columns(rules, whole_rows)]
-
-
-def _columns(rules: Rules, whole_rows: bool) -> list[str]:
-    """All listing columns, or only those that decide which row survives."""
-    return list(LISTING_COLUMNS) if whole_rows else ["id", *_order(rules, False)]
-
-
-def survivor_struct(rules: Rules = DEFAULT_RULES, whole_rows: bool = True) -> Column:
-    """Struct ordering rows by the survivor rule, then carrying the row."""
-    fields = []
-    for i, c in enumerate(_order(rules, whole_rows)):
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"k{i}")]
-    return F.struct(F.struct(*fields).alias(_ORDER_FIELDS), F.struct(*_columns(rules, whole_rows)).alias("row"))
-
+def changed_survivors(stream: DataFrame, rules: Rules = DEFAULT_RULES, whole_rows: bool = True) -> DataFrame:
+    """id and survivor, as a struct, of every listing that a batch holds rows of.
 
-def _struct_schema(rules: Rules) -> T.StructType:
-    order = T.StructType(
-        [f for i, c in enumerate(_order(rules, True))
-         for f in (T.StructField(f"n{i}", T.BooleanType(), False),
-                   T.StructField(f"k{i}", LISTINGS_SCHEMA[c].dataType))]
-    )
-    s = T.StructType([T.StructField(_ORDER_FIELDS, order), T.StructField("row", LISTINGS_SCHEMA)])
-    return T.StructType([T.StructField("id", T.StringType()), T.StructField("s", s)])
+    Without ``whole_rows`` the survivor has only the columns that decide."""
+    columns = _KEPT if whole_rows else []
+    return stream.groupBy("id").agg(F.min(survivor_struct(columns, rules, whole_rows=whole_rows)).alias("s"))
 
 
-def changed_survivors(stream: DataFrame, rules: Rules = DEFAULT_RULES, whole_rows: bool = True) -> DataFrame:
-    """id and survivor of every listing that a batch holds rows of."""
-    return stream.groupBy("id").agg(F.min(survivor_struct(rules, whole_rows)).alias("s"))
+def survivor_rows(changed: DataFrame) -> DataFrame:
+    """The listing columns of survivors, as far as they were kept."""
+    kept = changed.schema["s"].dataType.names
+    return changed.select(*(c if c == "id" else F.col(f"s.{c}").alias(c) for c in LISTING_COLUMNS if c == "id" or c in kept))
 
 
 def run_survivor_stream(stream: DataFrame, warehouse: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -79,6 +60,7 @@ def run_survivor_stream(stream: DataFrame, warehouse: str, rules: Rules = DEFAUL
 
 def current_survivors(spark: SparkSession, warehouse: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The current survivor rows (listing columns): the minimum per id over all batches."""
-    schema = T.StructType([*_struct_schema(rules).fields, T.StructField("batch", T.LongType())])
-    rows = read_or_empty(spark, os.path.join(warehouse, SURVIVORS), schema)
-    return rows.groupBy("id").agg(F.min("s").alias("s")).select("s.row.*")
+    nothing = spark.createDataFrame([], LISTINGS_SCHEMA)
+    stored = changed_survivors(nothing, rules).withColumn("batch", F.lit(0).cast("long")).schema
+    rows = read_or_empty(spark, os.path.join(warehouse, SURVIVORS), stored)
+    return survivor_rows(rows.groupBy("id").agg(F.min("s").alias("s"))).select(*LISTING_COLUMNS)
