@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcela.functions import read_float
 from parcela.operators.clean import band_pred
-from parcela.operators.neighbours import nearest_similar
+from parcela.operators.neighbours import nearest_lists, nearest_similar
 from parcela.operators.regions import attach_region, region_labels
 from parcela.operators.report import eligible_priced, with_region
 from parcela.operators.sightings import market_spells
@@ -46,12 +46,12 @@ def rental_yield(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
     rows = _placed(spark, data_dir, rules)
     rows = rows.where(band_pred(ratio=F.col("price_per_m2"), offer="offer_type", rules=rules)).checkpoint()
     sales, rents = (rows.where(F.col("offer_type") == kind) for kind in ("sale", "rent"))
-    near = nearest_similar(sales, rents, ["property_type"], count, carry=("price_per_m2",), rules=rules)
-    # At most ``count`` rents each.
-    around = near.groupBy("seeker").agg(
-        F.count(F.lit(1)).alias("rentals"), F.max("distance_m").alias("farthest_m"),
-        F.median("price_per_m2").cast("double").alias("rent_per_m2"),
-    )
+    near = nearest_lists(sales, rents, ["property_type"], count, carry=("price_per_m2",), rules=rules)
+    prices, found = F.array_sort("near.price_per_m2"), F.size("near")
+    # The middle price, or both middle ones for an even number.
+    middle = [F.get(prices, F.floor(n / 2).cast("int")).cast("double") / 2 for n in (found - 1, found)]
+    around = near.where(found > 0).select(
+        "seeker", found.alias("rentals"), F.array_max("near.distance_m").alias("farthest_m"), (middle[0] + middle[1]).alias("rent_per_m2"))
     return sales.join(around, F.col("id") == F.col("seeker"), "left").select(
         F.col("id").alias("listing_id"), "price_per_m2", F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
         "farthest_m", "rent_per_m2",

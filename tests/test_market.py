@@ -46,6 +46,41 @@ def test_search_in_crowded_and_empty_places(spark, monkeypatch):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_few_cells_are_searched_where_density_varies(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FULL_CELL", 100)
+    rng = random.Random(3)
+    # A dense town in a thin country; every point is made up.
+    points = [(50.1 + rng.gauss(0, 0.003), 14.4 + rng.gauss(0, 0.004)) for _ in range(3000)]
+    points += [(rng.uniform(48.6, 51), rng.uniform(12.1, 18.8)) for _ in range(1000)]
+    table = spark.createDataFrame([(f"{k:04d}", "a", *p) for k, p in enumerate(points)], "id string, kind string, lat double, lon double")
+    looks, look = [], neighbours._look
+
+    def counted(asked, offers, *args):
+        looks.append((asked.count(), offers.groupBy("cell").count().agg(F.max("count")).first()[0]))
+        return look(asked, offers, *args)
+
+    monkeypatch.setattr(neighbours, "_look", counted)
+    assert neighbours.nearest_similar(table, table, ["kind"], 5).count() == 5 * len(points)
+    # Of some 40 cells, a seeker is held against 7 at most on average.
+    assert sum(asked for asked, _ in looks) < 7 * len(points) and all(fullest <= 100 for _, fullest in looks)
+
+
+def test_crowds_of_seekers_are_split_without_changing_their_neighbours(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(f"{k:03d}", rng.choice("abc"), 50 + rng.randrange(9) / 1000, 14 + rng.randrange(9) / 1000, k) for k in range(300)]
+    table = spark.createDataFrame(rows, "id string, kind string, lat double, lon double, price int")
+    # Kind b has fewer offers than are asked for, kind c none.
+    offers = table.where("kind = 'a' AND price % 2 = 0 OR kind = 'b' AND price < 12")
+    found = lambda: {tuple(r) for r in neighbours.nearest_similar(table, offers, ["kind"], 7, carry=("price",)).collect()}
+    whole = found()
+    monkeypatch.setattr(neighbours, "CROWD", 20)
+    kinds = {r[0]: r[1] for r in rows}
+    few = sum(k == "b" for k in (r[1] for r in rows[:12]))
+    assert found() == whole and all(int(r[2]) == r[4] and r[0] != r[2] for r in whole)
+    assert sum(kinds[r[0]] == "a" for r in whole) == 7 * sum(r[1] == "a" for r in rows)
+    assert sum(kinds[r[0]] == "b" for r in whole) == few * sum(r[1] == "b" for r in rows) - few and 0 < few < 7
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 @pytest.mark.parametrize("name", ["title_details", "layout_price_report", "price_map_tiles", "time_on_market"])
 def test_reports_match_sql(spark, name, folder, request):
