@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcela.functions import read_float
 from parcela.operators.clean import band_pred
-from parcela.operators.neighbours import nearest_lists, nearest_similar
+from parcela.operators.neighbours import nearest_lists
 from parcela.operators.regions import attach_region, region_labels
 from parcela.operators.report import eligible_priced, with_region
 from parcela.operators.sightings import market_spells
@@ -33,11 +33,13 @@ def comparable_listings(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
                         tolerance: float = 0.2) -> DataFrame:
     """The nearest listings of the same kind and similar size, with their prices per m2, for each listing."""
     rows = _placed(spark, data_dir, rules).checkpoint()
-    near = nearest_similar(rows, rows, ["offer_type", "property_type"], count, tolerance, ("price_per_m2",), rules)
+    near = nearest_lists(rows, rows, ["offer_type", "property_type"], count, tolerance, ("price_per_m2",), rules)
     own = rows.select(F.col("id").alias("listing_id"), F.col("price_per_m2").alias("own_price"))
-    return near.join(own, F.col("seeker") == F.col("listing_id")).select(
-        "listing_id", "rank", F.col("id").alias("comparable_id"), "distance_m",
-        F.col("own_price").alias("price_per_m2"), F.col("price_per_m2").alias("comparable_price_per_m2"),
+    # One row per listing is joined; its comparables are unfolded after that.
+    near = near.join(own, F.col("seeker") == F.col("listing_id")).select("listing_id", "own_price", F.posexplode("near").alias("nth", "near"))
+    return near.select(
+        "listing_id", (F.col("nth") + 1).alias("rank"), F.col("near.id").alias("comparable_id"), "near.distance_m",
+        F.col("own_price").alias("price_per_m2"), F.col("near.price_per_m2").alias("comparable_price_per_m2"),
     )
 
 

@@ -65,6 +65,18 @@ def test_few_cells_are_searched_where_density_varies(spark, monkeypatch):
     assert sum(asked for asked, _ in looks) < 7 * len(points) and all(fullest <= 100 for _, fullest in looks)
 
 
+def test_few_cells_are_searched_for_similar_areas(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FULL_CELL", 50)
+    rng = random.Random(6)
+    rows = [(f"{k:04d}", "a", rng.randrange(30, 120), rng.uniform(48.6, 51), rng.uniform(12.1, 18.8)) for k in range(5000)]
+    table = spark.createDataFrame(rows, "id string, kind string, area int, lat double, lon double")
+    looks, look = [], neighbours._look
+    monkeypatch.setattr(neighbours, "_look", lambda asked, *args: looks.append(asked.count()) or look(asked, *args))
+    assert neighbours.nearest_similar(table, table, ["kind"], 5, 0.2).count() == 5 * len(rows)
+    # Of some 100 cells, a seeker is held against 12 at most on average.
+    assert sum(looks) < 12 * len(rows)
+
+
 def test_crowds_of_seekers_are_split_without_changing_their_neighbours(spark, monkeypatch):
     rng = random.Random(4)
     rows = [(f"{k:03d}", rng.choice("abc"), 50 + rng.randrange(9) / 1000, 14 + rng.randrange(9) / 1000, k) for k in range(300)]
